@@ -60,7 +60,7 @@ def boolean_fits(v: Column, name: str) -> Column:
 
 def iso_date(text: Column) -> Column:
     """A YYYY-MM-DD text as a date; other shapes (2021, 2021-03) give NULL."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_field(v: Column, name: str) -> Column:
