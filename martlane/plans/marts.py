@@ -89,3 +89,33 @@ def refresh_marts(store: TableStore, db: str, facts: DataFrame, strict: bool = F
 def read_marts(store: TableStore, db: str) -> DataFrame:
     """The four stored marts stacked, with a ``mart`` column."""
     return stack_marts({m: store.open(db, MART_TABLES[m][0]) for m in MART_NAMES})
+
+
+def run_sales(
+    store: TableStore,
+    listing: DataFrame,
+    manifest: DataFrame,
+    raw_db: str = "processing",
+    mart_db: str = "refined",
+    table: str = "sales",
+    load_mode: str = "append",
+) -> tuple[DataFrame, MergeReport]:
+    """The sales job: gate on the manifest, load workbooks, refresh the marts.
+
+    The gate raises :class:`~martlane.sources.landing.MissingInputsError`
+    before any write when an expected file is absent. ``load_mode`` is
+    'append' (a re-run adds the rows again, doubling totals) or 'overwrite'
+    (the fact table is replaced by this load, so re-runs are repeatable).
+    """
+    from martlane.plans.landing import load_workbooks
+    from martlane.sources import landing, xlsx
+
+    if load_mode == "append":
+        load_workbooks(store, raw_db, table, listing, manifest)
+    elif load_mode == "overwrite":
+        landing.require_inputs(manifest, listing)
+        store.overwrite(xlsx.bind_sales(xlsx.sheet_rows(landing.workbooks(listing))), raw_db, table, schemas.SALES)
+    else:
+        raise ValueError(f"load_mode must be 'append' or 'overwrite', not {load_mode!r}")
+    report = refresh_marts(store, mart_db, store.open(raw_db, table))
+    return read_marts(store, mart_db), report

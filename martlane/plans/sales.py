@@ -254,22 +254,18 @@ def sales_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return read_marts(store, "refined")
 
 
-def incremental_month_refresh(
-    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2019, 7, 1, tzinfo=dt.timezone.utc)
-) -> DataFrame:
-    """Refresh the monthly mart from rows loaded at or after ``cutoff`` only.
-
-    The mart starts as the rollup of rows loaded before the cutoff. The new
-    rows (a pushed-down filter on loaded_at) name the months they touch;
-    only those months are recomputed over all rows and merged in. The new
-    high-water mark of loaded_at is stored beside the mart.
+def refresh_touched_months(store: TableStore, db: str, facts: DataFrame, since: dt.datetime) -> DataFrame:
+    """Refresh the stored monthly mart from rows loaded at or after ``since``.
+
+    Only new rows are read to find the months they touch (the loaded_at
+    filter reaches the Parquet scan); just those months are recomputed over
+    all rows and merged in, qty replaced on an id match. The NULL-date group
+    never matches, so when new rows lack dates it gains a second row with
+    the all-rows total. The new high-water mark of loaded_at is stored
+    beside the mart.
     """
-    store = TableStore(spark, new_run_dir(spark, "incremental"))
     table, schema = MART_TABLES["by_month"]
-    facts = _facts(spark, folder)
-    ts = F.lit(cutoff).cast("timestamp")
-    store.overwrite(rollup(facts.filter(F.col("loaded_at") < ts), "by_month"), "refined", table, schema)
-
+    ts = F.lit(since).cast("timestamp")
     new_rows = facts.filter(F.col("loaded_at") >= ts)
     touched = new_rows.select(
         sale_year("sale_date").alias("sale_year"), sale_month("sale_date").alias("sale_month")
@@ -277,8 +273,7 @@ def incremental_month_refresh(
     parts = facts.withColumn("sale_year", sale_year("sale_date")).withColumn("sale_month", sale_month("sale_date"))
     cond = parts["sale_year"].eqNullSafe(touched["sale_year"]) & parts["sale_month"].eqNullSafe(touched["sale_month"])
     recomputed = rollup(parts.join(touched, cond, "left_semi"), "by_month")
-    merge_into_table(store, "refined", table, schema, recomputed, ["id"], ["qty"])
-
+    merge_into_table(store, db, table, schema, recomputed, ["id"], ["qty"])
     mark = new_rows.agg(F.max("loaded_at").alias("high_water_mark"))
-    store.overwrite(mark, "refined", "sales_by_month_watermark")
-    return store.open("refined", table)
+    store.overwrite(mark, db, "sales_by_month_watermark")
+    return store.open(db, table)

@@ -83,14 +83,22 @@ class TableStore:
         return f"`{_check_name(db)}`.`{_check_name(name)}`"
 
     def _register(self, db: str, name: str, path: str) -> None:
+        """Point the catalog entry at ``path``.
+
+        The entry is external, so dropping it never touches files; it is
+        recreated when the location changes, which also picks up the
+        schema of the version it now names.
+        """
         spark = self.spark
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{_check_name(db)}` LOCATION '{self.root}/{db}'")
         q = self.qualified(db, name)
         if spark.catalog.tableExists(f"{db}.{name}"):
-            spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {q}")
-        else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {q} USING parquet LOCATION '{path}'")
+            loc = spark.sql(f"DESCRIBE TABLE EXTENDED {q}").filter("col_name = 'Location'").collect()
+            if loc and loc[0]["data_type"].rstrip("/").endswith(path.split("://")[-1].rstrip("/")):
+                spark.sql(f"REFRESH TABLE {q}")
+                return
+            spark.sql(f"DROP TABLE {q}")
+        spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
 
     def exists(self, db: str, name: str) -> bool:
         return self.current_path(db, name) is not None
