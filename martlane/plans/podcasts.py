@@ -352,11 +352,10 @@ def podcast_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- exports ------------------------------------------------------------------------
-CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -364,6 +363,24 @@ CSV_OPTIONS = {
     "emptyValue": '""',
 }
 
+# Unquoted empty fields are NULL and a quoted "" is an empty text. Spark
+# compares each parsed field with nullValue, so the reader gets a marker no
+# text holds; the parser still returns it for unquoted empty fields.
+NULL_MARKER = "\u0000null\u0000"
+
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column, replacing earlier output.
@@ -371,13 +388,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     Doubled quotes escape quotes, edge spaces are kept, NULL is an empty
     field and an empty text is written as "" so the two stay apart.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_csv` with a declared schema; bad rows fail."""
-    opts = dict(CSV_OPTIONS, mode="FAILFAST", emptyValue="")
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
