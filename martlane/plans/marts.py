@@ -11,6 +11,7 @@ keeps its previous contents while the others are refreshed.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -70,14 +71,21 @@ def refresh_marts(store: TableStore, db: str, facts: DataFrame, strict: bool = F
     """Recompute the four rollups from ``facts`` and merge each into its mart."""
     base = base_totals(facts).persist()
     report = MergeReport()
+
+    def merge(mart: str) -> tuple[str, str | None]:
+        table, schema = MART_TABLES[mart]
+        return mart, merge_into_table(store, db, table, schema, rollup(base, mart), ["id"], ["qty"])
+
     try:
-        for mart in MART_NAMES:
-            table, schema = MART_TABLES[mart]
-            key = merge_into_table(store, db, table, schema, rollup(base, mart), ["id"], ["qty"])
-            if key is None:
-                report.merged.append(mart)
-            else:
-                report.failed[mart] = key
+        base.count()
+        # The four merges are independent jobs over one small persisted
+        # base; submitting them together lets the scheduler run them at once.
+        with ThreadPoolExecutor(max_workers=len(MART_NAMES)) as pool:
+            for mart, key in pool.map(merge, MART_NAMES):
+                if key is None:
+                    report.merged.append(mart)
+                else:
+                    report.failed[mart] = key
     finally:
         base.unpersist()
     if strict and report.failed:

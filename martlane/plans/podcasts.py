@@ -88,12 +88,10 @@ def filter_title(episodes: DataFrame, phrase: str = COMPANY_PHRASE) -> DataFrame
     return episodes.filter(contains_phrase("name", phrase))
 
 
-def _report_chains(pages: DataFrame, requests: DataFrame, spark: SparkSession) -> None:
-    chains = api.follow_chains(spark, api.response_links(api.episode_responses(pages, requests)))
-    odd = api.chain_endings(chains, requests).filter(F.col("ended").isin("loop", "break", "none"))
-    n = odd.count()
+def _report_chains(pages: DataFrame, requests: DataFrame) -> None:
+    n = api.chain_anomalies(pages, requests).count()
     if n:
-        log.warning("%d episode request chain(s) ended in a loop, a break or had no first page", n)
+        log.warning("%d episode request chain(s) hit an error page or looped back", n)
 
 
 # -- scans ------------------------------------------------------------------
@@ -186,7 +184,7 @@ def shows_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def episodes_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the episodes table from the recorded episode-page chains."""
     pages, requests = _recorded(spark, folder)
-    _report_chains(pages, requests, spark)
+    _report_chains(pages, requests)
     store = TableStore(spark, new_run_dir(spark, "podcasts"))
     return write_episodes(store, pages, requests)
 

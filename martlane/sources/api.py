@@ -168,8 +168,11 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     Columns: request_id, hop, url, page_id, item_count, next_url,
     declared_total.
     """
+    # The link table is narrow (no bodies) and read by every iteration, so it
+    # is persisted once instead of re-parsing bodies per use.
+    links = links.persist()
     n = links.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    l2 = links.join(n, "request_id")
+    l2 = links.join(n, "request_id").persist()
     starts = _earliest_per(l2.filter(F.col("page_no") == 0), ["request_id"])
     stats = l2.agg(F.max("n").alias("max_n"), F.count(F.lit(1)).alias("rows")).collect()[0]
     max_n, rows = int(stats["max_n"] or 0), int(stats["rows"] or 0)
@@ -206,6 +209,8 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
         shared_root(spark)
         return out.checkpoint(eager=True)
     finally:
+        l2.unpersist()
+        links.unpersist()
         spark.conf.set("spark.sql.cteRecursionLevelLimit", prev_levels)
         spark.conf.set("spark.sql.cteRecursionRowLimit", prev_rows)
 
@@ -243,6 +248,30 @@ def chain_endings(chains: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def chain_anomalies(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Episode requests whose recorded chain hit an error page or looped back.
+
+    One aggregation over the responses: a request is reported when it has a
+    non-200 response, or fetched one URL successfully at two different
+    positions of the chain (the last page linked back to an earlier one).
+    """
+    eps = requests_of(requests, EPISODES).select("request_id")
+    per_url = (
+        pages.join(eps, "request_id", "left_semi")
+        .groupBy("request_id", "url")
+        .agg(
+            F.count(F.when(F.col("status") != OK, F.lit(1))).alias("errors"),
+            F.countDistinct(F.when(F.col("status") == OK, F.col("page_no"))).alias("positions"),
+        )
+    )
+    return (
+        per_url.groupBy("request_id")
+        .agg(F.sum("errors").alias("error_pages"), F.max("positions").alias("max_positions"))
+        .filter((F.col("error_pages") > 0) | (F.col("max_positions") > 1))
+        .select("request_id", "error_pages", (F.col("max_positions") > 1).alias("loops_back"))
+    )
+
+
 def error_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Every non-200 response with its error message and whether it was retried.
 
