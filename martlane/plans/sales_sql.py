@@ -193,9 +193,9 @@ WITH f AS (
 )
 SELECT source_file, CAST(year(month_end - INTERVAL 1 MONTH) AS BIGINT) AS file_year,
        CAST(month(month_end - INTERVAL 1 MONTH) AS BIGINT) AS file_month, first_loaded_at,
-       CAST(floor((epoch_us(first_loaded_at) - epoch_us(CAST(month_end AS TIMESTAMPTZ))) / 86400000000.0) AS BIGINT) AS days_late
+       CAST(floor((epoch_us(first_loaded_at) - epoch_us(CAST(month_end AS TIMESTAMP))) / 86400000000.0) AS BIGINT) AS days_late
 FROM f
-WHERE epoch_us(first_loaded_at) - epoch_us(CAST(month_end AS TIMESTAMPTZ)) > 30 * 86400000000
+WHERE epoch_us(first_loaded_at) - epoch_us(CAST(month_end AS TIMESTAMP)) > 30 * 86400000000
 """
 
 MERGE_MATCH_CHECK_SQL = f"""
@@ -217,24 +217,63 @@ SELECT COALESCE(o.id, n.id) AS id, COALESCE(old_rows, 0) AS old_rows, COALESCE(n
 FROM o FULL JOIN n ON o.id = n.id
 """
 
-# Merging the brand-by-month rollup into the saved mart: the merged rows, or
-# the saved rows unchanged when some saved id matches two or more new rows.
-UPSERT_MEASURES_SQL = f"""
-WITH s AS ({SALES_BY_BRAND_MONTH_SQL}),
-     bad AS (SELECT 1 FROM saved_brand_month t
-             WHERE t.id IS NOT NULL AND (SELECT COUNT(*) FROM s WHERE s.id = t.id) > 1),
-     merged AS (
-       SELECT t.id, t.brand_id, t.brand, t.sale_month, t.sale_year,
-              CASE WHEN s.id IS NOT NULL THEN s.qty ELSE t.qty END AS qty
-       FROM saved_brand_month t LEFT JOIN s ON t.id = s.id
-       UNION ALL
-       SELECT s.id, s.brand_id, s.brand, s.sale_month, s.sale_year, s.qty
-       FROM s WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM saved_brand_month WHERE id IS NOT NULL)
-     )
-SELECT * FROM merged WHERE NOT EXISTS (SELECT 1 FROM bad)
-UNION ALL
-SELECT * FROM saved_brand_month WHERE EXISTS (SELECT 1 FROM bad)
-"""
+def merge_sql(target_sql: str, source_sql: str, columns: list[str], update: list[str]) -> str:
+    """Rows of a target after merging a source on ``id``, as a MERGE would leave them.
+
+    A target id matching one source row takes its ``update`` columns; NULL
+    ids never match; unmatched source rows are inserted; when some target id
+    matches two or more source rows the target is returned unchanged.
+    """
+    t_cols = ", ".join(
+        f"CASE WHEN s.id IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" if c in update else f"t.{c} AS {c}"
+        for c in columns
+    )
+    cols = ", ".join(columns)
+    return f"""
+    WITH t AS ({target_sql}), s AS ({source_sql}),
+         bad AS (SELECT 1 FROM t WHERE t.id IS NOT NULL AND (SELECT COUNT(*) FROM s WHERE s.id = t.id) > 1),
+         merged AS (
+           SELECT {t_cols} FROM t LEFT JOIN s ON t.id = s.id
+           UNION ALL
+           SELECT {cols} FROM s WHERE s.id IS NULL OR s.id NOT IN (SELECT id FROM t WHERE id IS NOT NULL)
+         )
+    SELECT {cols} FROM merged WHERE NOT EXISTS (SELECT 1 FROM bad)
+    UNION ALL
+    SELECT {cols} FROM t WHERE EXISTS (SELECT 1 FROM bad)
+    """
+
+
+_BRAND_MONTH_COLUMNS = ["id", "brand_id", "brand", "sale_month", "sale_year", "qty"]
+
+# The saved brand-by-month mart after merging the fresh rollup (qty only).
+UPSERT_MEASURES_SQL = merge_sql(
+    "SELECT * FROM saved_brand_month", SALES_BY_BRAND_MONTH_SQL, _BRAND_MONTH_COLUMNS, ["qty"]
+)
+
+_MART_COLUMNS = {
+    "by_month": (SALES_BY_MONTH_SQL, ["id", "qty", "sale_month", "sale_year"]),
+    "by_line_brand": (SALES_BY_LINE_BRAND_SQL, ["id", "line_id", "line", "brand_id", "brand", "qty"]),
+    "by_brand_month": (SALES_BY_BRAND_MONTH_SQL, _BRAND_MONTH_COLUMNS),
+    "by_line_month": (SALES_BY_LINE_MONTH_SQL, ["id", "line_id", "line", "sale_month", "sale_year", "qty"]),
+}
+_STACKED = ["id", "line_id", "line", "brand_id", "brand", "sale_month", "sale_year", "qty"]
+
+
+def _stacked(mart: str, sql: str, columns: list[str]) -> str:
+    picks = ", ".join(c if c in columns else f"NULL AS {c}" for c in _STACKED)
+    return f"SELECT '{mart}' AS mart, {picks} FROM ({sql})"
+
+
+# Four marts after a second load of the same rows and a second refresh: the
+# doubled rollups are merged into the first-run marts (qty only).
+SALES_RERUN_SQL = "\nUNION ALL\n".join(
+    _stacked(
+        mart,
+        merge_sql(sql, f"SELECT * REPLACE (qty * 2 AS qty) FROM ({sql})", cols, ["qty"]),
+        cols,
+    )
+    for mart, (sql, cols) in _MART_COLUMNS.items()
+)
 
 MISSING_INPUTS_SQL = """
 SELECT DISTINCT path FROM input_manifest
