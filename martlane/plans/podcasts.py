@@ -14,12 +14,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlane import schemas
 from martlane.functions import jsonfields as J
 from martlane.functions.keys import month_start
 from martlane.functions.text import COMPANY_PHRASE, contains_folded, contains_phrase
 from martlane.operators.analytics import DISTINCT_RSD, QUANTILE_ACCURACY
+from martlane.operators.transforms import filter_like, flatten_structs, select_columns, union_by_name
 from martlane.plans.marts import merge_into_table
 from martlane.session import new_run_dir
 from martlane.sources import api, read_input
@@ -85,7 +87,7 @@ def latest_per_id(records: DataFrame, columns: list[str]) -> DataFrame:
 
 def filter_title(episodes: DataFrame, phrase: str = COMPANY_PHRASE) -> DataFrame:
     """Rows whose name holds ``phrase`` exactly; NULL names never match."""
-    return episodes.filter(contains_phrase("name", phrase))
+    return filter_like(episodes, "name", phrase)
 
 
 def _report_chains(pages: DataFrame, requests: DataFrame) -> None:
@@ -148,6 +150,43 @@ def json_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+EPISODE_ITEM_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("external_urls", T.StructType([T.StructField("web", T.StringType())])),
+        T.StructField("show", T.StructType([T.StructField("id", T.StringType())])),
+        T.StructField(
+            "images",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("height", T.LongType()), T.StructField("url", T.StringType()), T.StructField("width", T.LongType())]
+                )
+            ),
+        ),
+    ]
+)
+
+EPISODE_ITEM_COLUMNS = ["page_id", "pos", "id", "name", "type", "external_urls.web", "show.id", "images"]
+
+
+def episode_items_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode records with their nested objects flattened into dotted columns.
+
+    Each record of the chosen responses is read with a declared nested
+    schema, nested objects (external links, the owning show) become
+    ``external_urls.web`` and ``show.id``, and the images array stays an
+    array. Useful to link episodes to shows by the id the API embeds.
+    """
+    pages, requests = _recorded(spark, folder)
+    rows = api.items(api.episode_responses(pages, requests))
+    nested = rows.select("page_id", "pos", F.from_json(F.to_json("item"), EPISODE_ITEM_SCHEMA).alias("r")).select(
+        "page_id", "pos", "r.*"
+    )
+    return select_columns(flatten_structs(nested), EPISODE_ITEM_COLUMNS)
+
+
 def episode_field_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Episode record fields that do not fit their declared types, with raw JSON."""
     pages, requests = _recorded(spark, folder)
@@ -407,4 +446,4 @@ def union_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     snap = _records(spark, folder).select(*EP)
     exports = episode_export_load(spark, folder).drop("file", "language")
-    return snap.unionByName(exports, allowMissingColumns=True).select(*EP)
+    return union_by_name([snap, exports]).select(*EP)

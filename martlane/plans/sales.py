@@ -21,10 +21,10 @@ from martlane.functions.keys import (
     sale_year,
 )
 from martlane.operators import analytics, quality
-from martlane.operators.rollups import rollup
+from martlane.operators.rollups import base_totals, rollup
 from martlane.operators.upsert import conflicting_keys, upsert
 from martlane.plans.marts import MART_TABLES, merge_into_table, read_marts, refresh_marts
-from martlane.session import new_run_dir
+from martlane.session import new_run_dir, shared_root
 from martlane.sources import read_input
 from martlane.sources.tables import TableStore
 
@@ -87,11 +87,15 @@ def line_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per rollup, ids carried by two or more rows (a later merge would fail)."""
-    facts = _facts(spark, folder)
-    from martlane.operators.rollups import base_totals
+    """Per rollup, ids carried by two or more rows (a later merge would fail).
 
-    return quality.mart_key_collisions(facts, base_totals(facts))
+    The fact table is scanned once into the small base aggregate, which is
+    checkpointed to the shared folder so the four rollups read it instead of
+    four scans of the fact table.
+    """
+    shared_root(spark)
+    base = base_totals(_facts(spark, folder)).checkpoint(eager=True)
+    return quality.mart_key_collisions(base, base)
 
 
 def repeated_loads(spark: SparkSession, folder: str) -> DataFrame:

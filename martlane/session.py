@@ -54,3 +54,27 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 def new_database_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def ship_package(spark: SparkSession, work_dir: str | None = None) -> str:
+    """Zip this package and add it to the session so Python workers import it.
+
+    Steps that run Python on executors (workbook and CSV decoding, live
+    fetching, folded matching) import ``martlane`` there. On a cluster where
+    the package is not installed on every host, call this once after
+    building the session. Returns the zip path.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(work_dir or tempfile.mkdtemp(prefix="martlane-pkg-"), "martlane.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(out)
+    return out
