@@ -12,9 +12,10 @@ THEN INSERT``:
 
 Plan: the source is counted per key with a window partitioned by the key,
 then full-outer-joined to the target on the same key, so both sides are
-hash-partitioned once and the join reuses the window's partitioning. The
-duplicate check is a ``raise_error`` inside a filter, so column pruning can
-never remove it.
+hash-partitioned once and the join reuses the window's partitioning. Rows
+with a NULL key get a salted shuffle key, so many of them do not pile into
+one task. The duplicate check is a ``raise_error`` inside a filter, so
+column pruning can never remove it.
 """
 
 from __future__ import annotations
@@ -49,6 +50,21 @@ def _key_text(cols: list[Column]) -> Column:
     return F.concat_ws(", ", *[F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols])
 
 
+# NULL-key rows never match; their shuffle key gets a salt in [0, NULL_SPREAD)
+# so that a large share of NULL keys is spread over many tasks.
+NULL_SPREAD = 1024
+
+
+def _join_key(cols: list[str]) -> Column:
+    """Shuffle key: the key columns, plus a salt that is 0 unless a key is NULL.
+
+    ``rand`` with a fixed seed gives the same value when a task is retried.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    salt = F.when(any_null, (F.rand(17) * NULL_SPREAD).cast("int")).otherwise(F.lit(0))
+    return F.struct(*[F.col(c) for c in cols], salt.alias("_salt"))
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -67,15 +83,19 @@ def upsert(
     if missing:
         raise ValueError(f"source lacks target columns {missing}")
     types = {f.name: f.dataType for f in target.schema.fields}
+    src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in tcols])
 
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in tcols], F.lit(True).alias("_t"))
-    s = source.select(
-        *[F.col(c).cast(types[c]).alias(f"s_{c}") for c in tcols],
-        F.lit(True).alias("_s"),
-    )
-    s = s.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy(*[f"s_{k}" for k in keys])))
-
-    cond = reduce(lambda a, b: a & b, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys])
+    s = src.select(*[F.col(c).alias(f"s_{c}") for c in tcols], F.lit(True).alias("_s"))
+    t = t.withColumn("_jk", _join_key([f"t_{k}" for k in keys]))
+    s = s.withColumn("_jk", _join_key([f"s_{k}" for k in keys]))
+    s = s.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy("_jk")))
+
+    # The shuffle key alone is the equi-join key, so the join reuses the
+    # window's partitioning; equality on the keys themselves, kept as a
+    # residual condition, stops NULL keys from ever matching.
+    same = reduce(lambda a, b: a & b, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys])
+    cond = (t["_jk"] == s["_jk"]) & F.coalesce(same, F.lit(False))
     j = t.join(s, cond, "full")
 
     matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
