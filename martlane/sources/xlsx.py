@@ -239,8 +239,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "error": None,
                         }
                     )
-            except WorkbookError as exc:
-                out = [{"file": path, "sheet_row": None, "date_system": None, "cells": None, "error": str(exc)}]
+            except Exception as exc:  # any decoding failure fails this file only
+                out = [{"file": path, "sheet_row": None, "date_system": None, "cells": None,
+                        "error": f"{type(exc).__name__}: {exc}"}]
             for i in range(0, len(out), BATCH_ROWS):
                 yield pd.DataFrame(out[i : i + BATCH_ROWS], columns=[f.name for f in SHEET_ROWS.fields])
 
@@ -277,7 +278,7 @@ def _as_date(cell: Column) -> Column:
     epoch = F.when(F.col("date_system") == 1904, F.lit(EPOCH_1904)).otherwise(F.lit(EPOCH_1900))
     serial = F.floor(cell["value"].try_cast("double")).cast("int")
     return (
-        F.when(cell["kind"] == "date", F.try_to_date(cell["value"], "yyyy-MM-dd"))
+        F.when(cell["kind"].isin("date", "text"), F.try_to_date(cell["value"], "yyyy-MM-dd"))
         .when(cell["kind"] == "number", F.date_add(epoch, serial))
     )
 
@@ -329,7 +330,7 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
                             n += 1
                     rec.update(sheets=len(wb.sheets), data_rows=n, date_system=1904 if wb.date1904 else 1900,
                                headers_ok=required <= header)
-                except WorkbookError:
+                except Exception:  # any decoding failure marks this file only
                     rec["status"] = "corrupt"
             out.append(rec)
         yield pd.DataFrame(out, columns=[f.name for f in INVENTORY.fields])

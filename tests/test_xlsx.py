@@ -125,3 +125,20 @@ def test_serials():
     assert xlsx.serial_to_date(0, True) == dt.date(1904, 1, 1)
     assert xlsx.serial_to_date(1, False) == dt.date(1900, 1, 1)
     assert xlsx.number_text("12.0") == "12" and xlsx.number_text("0.1") == "0.1"
+
+
+def test_malformed_sheet_fails_only_its_file(spark):
+    good = workbook({1: _header(), 2: {"A": 1, "F": 2}})
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.namelist():
+            data = src.read(item)
+            if item == "xl/worksheets/sheet1.xml":
+                data = data.replace(b'<v>2</v>', b'<v>not a number</v>')
+            dst.writestr(item, data)
+    listing = _listing(spark, {"good.xlsx": good, "bad.xlsx": buf.getvalue()})
+    rows = xlsx.sheet_rows(listing)
+    assert [r["source_file"] for r in xlsx.bind_sales(rows).collect()] == ["good.xlsx"]
+    assert [r["file"] for r in xlsx.decode_failures(rows).collect()] == ["bad.xlsx"]
+    status = {r["path"]: r["status"] for r in xlsx.inventory(listing).collect()}
+    assert status == {"good.xlsx": "ok", "bad.xlsx": "corrupt"}
