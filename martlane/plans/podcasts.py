@@ -323,6 +323,23 @@ def title_phrase_variants(spark: SparkSession, folder: str) -> DataFrame:
     return out.filter(~F.col("exact") & (F.col("folded") | F.col("in_description")))
 
 
+def mentions_by_show(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes naming the company phrase, per show and release month.
+
+    Snapshot records whose title holds the phrase exactly, tied to a show by
+    their request's show id; per (show_id, month_start): distinct episode
+    ids and their total length (each id counted once, from its latest
+    copy). Undated episodes form a NULL month.
+    """
+    recs = filter_title(_records(spark, folder)).filter(F.col("id").isNotNull())
+    latest = recs.groupBy("show_id", "id").agg(
+        F.max_by(F.struct("release_date", "duration_ms"), F.struct("fetched_at", "page_id", "pos")).alias("r")
+    )
+    return latest.groupBy("show_id", month_start("r.release_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("mentions"), F.sum("r.duration_ms").alias("duration_ms")
+    )
+
+
 def stale_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Saved mentions a refresh keeps unchanged: no longer served or no longer matching."""
     saved = read_input(spark, folder, "saved_mentions").filter(F.col("id").isNotNull())

@@ -126,3 +126,22 @@ def test_mentions_from_empty_start_are_the_filtered_snapshot(spark, folder):
 def test_table_append_equals_input(spark, folder, duck):
     got = sales.table_append(spark, folder).collect()
     assert _bag(got) == _bag(duck.execute(sales_sql.TABLE_APPEND_SQL).fetchall())
+
+
+def test_mentions_by_show_matches_brute_force(spark, folder):
+    recs = podcasts.snapshot_of(podcasts.episode_records(*podcasts._recorded(spark, folder))).collect()
+    latest = {}
+    for r in recs:
+        if r["id"] is None or r["name"] is None or "Vila Ébano" not in r["name"]:
+            continue
+        key, order = (r["show_id"], r["id"]), (r["fetched_at"], r["page_id"], r["pos"])
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, r["release_date"], r["duration_ms"])
+    want = {}
+    for (show, _), (_, d, ms) in latest.items():
+        month = d.replace(day=1) if d else None
+        n, total = want.get((show, month), (0, None))
+        want[(show, month)] = (n + 1, total if ms is None else (total or 0) + ms)
+    got = {(r["show_id"], r["month_start"]): (r["mentions"], r["duration_ms"])
+           for r in podcasts.mentions_by_show(spark, folder).collect()}
+    assert got == want
