@@ -341,13 +341,18 @@ def mentions_by_show(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stale_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved mentions a refresh keeps unchanged: no longer served or no longer matching."""
+    """Saved mentions a refresh keeps unchanged: no longer served or no longer matching.
+
+    The snapshot is reduced in one aggregation to one row per served id with
+    a flag for whether any copy still matches, then joined to the saved rows.
+    """
     saved = read_input(spark, folder, "saved_mentions").filter(F.col("id").isNotNull())
-    snap = _records(spark, folder).select(*EP)
-    served = snap.select("id").distinct().withColumn("_served", F.lit(True))
-    matching = filter_title(snap).select("id").distinct().withColumn("_matching", F.lit(True))
-    out = saved.join(served, "id", "left").join(matching, "id", "left").filter(F.col("_matching").isNull())
-    reason = F.when(F.col("_served").isNull(), "not_served").otherwise("no_longer_matches")
+    snap = _records(spark, folder).filter(F.col("id").isNotNull())
+    served = snap.groupBy("id").agg(
+        F.bool_or(F.coalesce(contains_phrase("name", COMPANY_PHRASE), F.lit(False))).alias("_matching")
+    )
+    out = saved.join(served, "id", "left").filter(~F.coalesce(F.col("_matching"), F.lit(False)))
+    reason = F.when(F.col("_matching").isNull(), "not_served").otherwise("no_longer_matches")
     return out.select("id", "name", reason.alias("reason"))
 
 

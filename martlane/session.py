@@ -9,17 +9,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "martlane") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "martlane",
+    advisory_partition_bytes: str = "128m",
+    max_partition_bytes: str = "128m",
+) -> SparkSession:
     """A session with the settings every job here relies on.
 
     UTC session time (file months and lateness are defined in UTC), ANSI mode
     (integer casts and sums raise on overflow), adaptive execution for
     runtime coalescing and skew splitting, and no web UI.
+
+    On a cluster, set ``shuffle_partitions`` to a few times the executor
+    cores (adaptive execution coalesces small partitions down to
+    ``advisory_partition_bytes`` and splits skewed ones), and keep
+    ``max_partition_bytes`` so that one scan task fits in executor memory.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")

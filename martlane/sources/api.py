@@ -169,10 +169,11 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     declared_total.
     """
     # The link table is narrow (no bodies) and read by every iteration, so it
-    # is persisted once instead of re-parsing bodies per use.
+    # is persisted once, hash-partitioned on the join key: each iteration
+    # then shuffles only the frontier, never the link table.
     links = links.persist()
     n = links.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    l2 = links.join(n, "request_id").persist()
+    l2 = links.join(n, "request_id").repartition("request_id", "url").persist()
     starts = _earliest_per(l2.filter(F.col("page_no") == 0), ["request_id"])
     stats = l2.agg(F.max("n").alias("max_n"), F.count(F.lit(1)).alias("rows")).collect()[0]
     max_n, rows = int(stats["max_n"] or 0), int(stats["rows"] or 0)

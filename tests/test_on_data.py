@@ -145,3 +145,17 @@ def test_mentions_by_show_matches_brute_force(spark, folder):
     got = {(r["show_id"], r["month_start"]): (r["mentions"], r["duration_ms"])
            for r in podcasts.mentions_by_show(spark, folder).collect()}
     assert got == want
+
+
+def test_stale_mentions_matches_brute_force(spark, folder):
+    from martlane.sources import read_input
+
+    snap = podcasts.snapshot_of(podcasts.episode_records(*podcasts._recorded(spark, folder))).collect()
+    served = {r["id"] for r in snap}
+    matching = {r["id"] for r in snap if r["name"] is not None and "Vila Ébano" in r["name"]}
+    want = Counter(
+        (r["id"], r["name"], "not_served" if r["id"] not in served else "no_longer_matches")
+        for r in read_input(spark, folder, "saved_mentions").collect()
+        if r["id"] is not None and r["id"] not in matching
+    )
+    assert _bag(podcasts.stale_mentions(spark, folder).collect()) == want
