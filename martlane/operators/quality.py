@@ -14,7 +14,6 @@ from martlane.functions.keys import file_month_start, month_start
 from martlane.operators.rollups import MART_NAMES, rollup
 
 LINE_KEY = ["source_file", "sheet_row"]
-FACT_COLUMNS = ["source_file", "sheet_row", "brand_id", "brand", "line_id", "line", "sale_date", "qty", "loaded_at"]
 
 # Quarantine rules, checked in this order; a row gets the first it breaks.
 QUARANTINE_RULES = ("null_id", "null_date", "null_qty", "negative_qty")

@@ -22,7 +22,7 @@ from martlane.functions.keys import (
 )
 from martlane.operators import analytics, quality
 from martlane.operators.rollups import base_totals, rollup
-from martlane.operators.upsert import conflicting_keys, upsert
+from martlane.operators.upsert import conflicting_keys
 from martlane.plans.marts import MART_TABLES, merge_into_table, read_marts, refresh_marts
 from martlane.session import new_run_dir, shared_root
 from martlane.sources import read_input

@@ -65,10 +65,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def new_database_name(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:10]}"
-
-
 def ship_package(spark: SparkSession, work_dir: str | None = None) -> str:
     """Zip this package and add it to the session so Python workers import it.
 
