@@ -25,6 +25,7 @@ from martlane.operators.transforms import filter_like, flatten_structs, select_c
 from martlane.plans.marts import merge_into_table
 from martlane.session import new_run_dir
 from martlane.sources import api, read_input
+from martlane.sources.csvfiles import read_csv, write_csv
 from martlane.sources.tables import TableStore
 
 log = logging.getLogger("martlane.podcasts")
@@ -396,6 +397,30 @@ def run_podcasts(store: TableStore, pages: DataFrame, requests: DataFrame, phras
     return store.open(DB, "mentions")
 
 
+def run_podcasts_live(
+    store: TableStore,
+    requests: DataFrame,
+    fetch,
+    headers=None,
+    phrase: str = COMPANY_PHRASE,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Fetch every request's pages, store them, then run the podcast job on them.
+
+    Search requests read their first page only; episode requests follow
+    ``next`` links. The responses are written as the raw ``api_pages``
+    table first (with a page id), so later steps never fetch again.
+    """
+    search = api.requests_of(requests, api.SEARCH)
+    episodes = api.requests_of(requests, api.EPISODES)
+    fetched = api.fetch_pages(search, fetch, headers, max_pages=1, partitions=partitions).unionByName(
+        api.fetch_pages(episodes, fetch, headers, partitions=partitions)
+    )
+    pages = fetched.withColumn("page_id", F.monotonically_increasing_id())
+    stored = store.overwrite(pages, DB, "api_pages")
+    return run_podcasts(store, stored, requests, phrase)
+
+
 def podcast_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The full podcast job from an empty start; returns the mentions table."""
     store = TableStore(spark, new_run_dir(spark, "podcasts"))
@@ -411,50 +436,6 @@ def podcast_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- exports ------------------------------------------------------------------------
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "nullValue": "",
-    "emptyValue": '""',
-}
-
-# Unquoted empty fields are NULL and a quoted "" is an empty text. Spark
-# compares each parsed field with nullValue, so the reader gets a marker no
-# text holds; the parser still returns it for unquoted empty fields.
-NULL_MARKER = "\u0000null\u0000"
-
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "quote": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "nullValue": NULL_MARKER,
-    "emptyValue": "",
-    "mode": "FAILFAST",
-}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header and no index column, replacing earlier output.
-
-    Doubled quotes escape quotes, edge spaces are kept, NULL is an empty
-    field and an empty text is written as "" so the two stay apart.
-    """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with a declared schema; bad rows fail."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-
-
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the episode snapshot as CSV, then read it back with the same schema."""
     path = new_run_dir(spark, "episodes-csv")

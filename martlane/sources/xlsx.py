@@ -339,3 +339,14 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 def inventory(listing: DataFrame) -> DataFrame:
     """Per workbook: status (ok, empty, corrupt), sheets, data rows, date system, headers."""
     return listing.select("path", "length", "content").mapInPandas(_inventory_batches, INVENTORY)
+
+
+def read_workbooks(spark, paths: str | list[str]) -> DataFrame:
+    """Sales lines of the workbooks at ``paths`` (files or folders), bound by header.
+
+    Reads the files with Spark's binaryFile source; each workbook is decoded
+    on an executor. Undecodable workbooks add no rows (see
+    :func:`decode_failures` on :func:`sheet_rows` for the report).
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return bind_sales(sheet_rows(listing.filter(F.col("path").endswith(".xlsx"))))

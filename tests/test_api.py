@@ -115,3 +115,24 @@ def test_fetch_pages_follows_next_and_retries(spark):
     out = api.fetch_pages(reqs, fetch, backoff_seconds=0.0).collect()
     got = sorted((r["request_id"], r["page_no"], r["url"], r["status"]) for r in out)
     assert got == [(1, 0, "p0", 200), (1, 1, "p1", 200), (1, 1, "p1", 429), (2, 0, "q0", 200)]
+
+
+def test_live_run_stores_pages_then_builds_mentions(spark, scratch):
+    from martlane.plans.podcasts import DB, run_podcasts_live
+    from martlane.sources.tables import TableStore
+
+    # A made-up API: one search page and a two-page episode listing.
+    served = {
+        "/search": {"shows": {"items": [{"id": "s1", "name": "Show", "total_episodes": 3}]}, "next": "/search2"},
+        "/eps/0": _eps([_ep(1, name="Vila Ébano hoje"), _ep(2)], "/eps/1", 3),
+        "/eps/1": _eps([_ep(3, name="Vila Ébano amanhã")], None, 3),
+    }
+    requests = spark.createDataFrame(
+        [(1, "search", "/search", "q", None, 50, T0), (2, "episodes", "/eps/0", None, "s1", 50, T0)],
+        "request_id bigint, kind string, url string, q string, show_id string, page_limit bigint, requested_at timestamp",
+    )
+    store = TableStore(spark, scratch)
+    mentions = run_podcasts_live(store, requests, lambda url, headers: (200, json.dumps(served[url])))
+    assert sorted(r["id"] for r in mentions.collect()) == ["e1", "e3"]
+    assert store.open(DB, "api_pages").count() == 3
+    assert [r["id"] for r in store.open(DB, "shows").collect()] == ["s1"]

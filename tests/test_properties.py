@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from martlane import schemas
-from martlane.plans.podcasts import read_csv, write_csv
+from martlane.sources.csvfiles import read_csv, write_csv
 from martlane.sources import api
 
 

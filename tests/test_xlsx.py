@@ -142,3 +142,16 @@ def test_malformed_sheet_fails_only_its_file(spark):
     assert [r["file"] for r in xlsx.decode_failures(rows).collect()] == ["bad.xlsx"]
     status = {r["path"]: r["status"] for r in xlsx.inventory(listing).collect()}
     assert status == {"good.xlsx": "ok", "bad.xlsx": "corrupt"}
+
+
+def test_read_workbooks_from_a_folder(spark, scratch):
+    folder = f"{scratch}/landing/sales/2017/01"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/Store 000001 (1).xlsx", "wb") as fh:
+        fh.write(workbook({1: _header(), 2: {"A": 3, "B": "ALFA", "E": ("date", 42736), "F": 10}}))
+    with open(f"{folder}/notes.txt", "wb") as fh:
+        fh.write(b"not a workbook")
+    rows = [tuple(r)[1:] for r in xlsx.read_workbooks(spark, scratch).collect()]
+    assert rows == [(2, 3, "ALFA", None, None, dt.date(2017, 1, 1), 10)]
