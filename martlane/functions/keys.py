@@ -68,3 +68,16 @@ def file_month_start(path: ColumnOrName) -> Column:
     year = F.regexp_extract(_col(path), r"landing/sales/(\d{4})/(\d{2})/", 1)
     month = F.regexp_extract(_col(path), r"landing/sales/(\d{4})/(\d{2})/", 2)
     return F.when(m != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+
+
+def utc_midnight(d: ColumnOrName) -> Column:
+    """00:00 UTC on a date, as a timestamp, whatever the session time zone."""
+    c = _col(d)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
+    )
+
+
+def utc_year(ts: ColumnOrName) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    return F.year(F.to_utc_timestamp(_col(ts), F.current_timezone())).cast("bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlane.functions.keys import file_month_start, month_start
+from martlane.functions.keys import file_month_start, month_start, utc_midnight
 from martlane.operators.rollups import MART_NAMES, rollup
 
 LINE_KEY = ["source_file", "sheet_row"]
@@ -111,7 +111,7 @@ def late_file_loads(sales: DataFrame, grace_days: int = 30) -> DataFrame:
     """Workbooks first loaded more than ``grace_days`` after their month ended."""
     month_end = F.add_months(file_month_start("source_file"), 1)
     first = sales.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded_at"))
-    end_ts = F.to_timestamp(month_end)
+    end_ts = utc_midnight(month_end)
     micros_late = F.unix_micros("first_loaded_at") - F.unix_micros(end_ts)
     day = 86_400 * 1_000_000
     return (

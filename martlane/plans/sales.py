@@ -19,6 +19,7 @@ from martlane.functions.keys import (
     pair_key,
     sale_month,
     sale_year,
+    utc_year,
 )
 from martlane.operators import analytics, quality
 from martlane.operators.rollups import base_totals, rollup
@@ -231,9 +232,9 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     facts = _facts(spark, folder)
     root = new_run_dir(spark, "append")
     store = TableStore(spark, root)
-    years = [r[0] for r in facts.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    years = [r[0] for r in facts.select(utc_year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        store.append(facts.filter(F.year("loaded_at") == y), "processing", "sales")
+        store.append(facts.filter(utc_year("loaded_at") == y), "processing", "sales")
     fresh = spark.newSession()
     return TableStore(fresh, root).open("processing", "sales")
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlane import schemas
-from martlane.functions.keys import entity_month_key, month_key, sale_month, sale_year
+from martlane.functions.keys import entity_month_key, month_key, sale_month, sale_year, utc_midnight
 from martlane.sources.tables import TableStore
 
 BY_MONTH_KEYS = ["sale_year", "sale_month"]
@@ -76,7 +76,7 @@ def start_month_totals(rows: DataFrame, store: TableStore, db: str, checkpoint:
 
 def on_time(grace_days: int = 60) -> Column:
     """A row is on time when dated and loaded before its month's end plus the grace."""
-    deadline = F.to_timestamp(F.date_add(F.add_months(F.trunc("sale_date", "month"), 1), grace_days))
+    deadline = utc_midnight(F.date_add(F.add_months(F.trunc("sale_date", "month"), 1), grace_days))
     return F.col("sale_date").isNotNull() & (F.col("loaded_at") < deadline)
 
 

@@ -70,3 +70,33 @@ def test_overwrite_may_read_its_own_table(spark, scratch):
     current = store.open("db4", "t")
     store.overwrite(current.filter("k > 1"), "db4", "t")
     assert sorted(r[0] for r in store.open("db4", "t").collect()) == [2, 3]
+
+
+def test_utc_rules_do_not_depend_on_session_time_zone(spark):
+    import datetime as dt
+
+    from martlane import schemas
+    from martlane.functions.keys import utc_year
+    from martlane.operators.quality import late_file_loads
+    from martlane.streaming.sales_stream import on_time
+
+    utc = dt.timezone.utc
+    rows = [
+        ("landing/sales/2017/01/Store 000001.xlsx", 1, 1, "B", 1, "L", dt.date(2017, 1, 5), 1,
+         dt.datetime(2017, 3, 3, 0, 30, tzinfo=utc)),
+        ("landing/sales/2017/02/Store 000001.xlsx", 1, 1, "B", 1, "L", dt.date(2016, 12, 30), 1,
+         dt.datetime(2017, 3, 1, 23, 30, tzinfo=utc)),
+    ]
+    results = []
+    for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            df = spark.createDataFrame(rows, schemas.SALES_LOADED)
+            late = sorted((r["source_file"], r["days_late"]) for r in late_file_loads(df).collect())
+            flags = sorted((r["sheet_row"], r["ok"], r["y"]) for r in df.select(
+                "sheet_row", on_time(60).alias("ok"), utc_year("loaded_at").alias("y")).collect())
+            results.append((late, flags))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
+    assert results[0][0] == [("landing/sales/2017/01/Store 000001.xlsx", 30)]
