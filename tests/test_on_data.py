@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from martlane.plans import landing, podcasts, sales, sales_sql
+from martlane.plans import landing, podcasts, podcasts_sql, sales, sales_sql
 
 TABLES = ["sales_raw", "saved_brand_month", "input_manifest", "landing_files", "api_pages", "api_requests", "saved_mentions"]
 
@@ -57,6 +57,14 @@ CASES = [
     ("upsert_measures", sales.upsert_measures, sales_sql.UPSERT_MEASURES_SQL),
     ("sales_marts_refresh", sales.sales_marts_refresh, sales_sql.SALES_MARTS_REFRESH_SQL),
     ("missing_inputs", landing.missing_inputs, sales_sql.MISSING_INPUTS_SQL),
+    ("sales_rerun", sales.sales_rerun, sales_sql.SALES_RERUN_SQL),
+    ("api_search_scan", podcasts.api_search_scan, podcasts_sql.API_SEARCH_SCAN_SQL),
+    ("api_error_pages", podcasts.api_error_pages, podcasts_sql.API_ERROR_PAGES_SQL),
+    ("json_records", podcasts.json_records, podcasts_sql.JSON_RECORDS_SQL),
+    ("episodes_snapshot", podcasts.episodes_snapshot, podcasts_sql.EPISODES_SNAPSHOT_SQL),
+    ("episode_dedup_latest", podcasts.episode_dedup_latest, podcasts_sql.EPISODE_DEDUP_LATEST_SQL),
+    ("title_phrase_filter", podcasts.title_phrase_filter, podcasts_sql.TITLE_PHRASE_FILTER_SQL),
+    ("table_overwrite", podcasts.table_overwrite, podcasts_sql.ENGLISH_EPISODES_SQL),
 ]
 
 
