@@ -65,6 +65,17 @@ CASES = [
     ("episode_dedup_latest", podcasts.episode_dedup_latest, podcasts_sql.EPISODE_DEDUP_LATEST_SQL),
     ("title_phrase_filter", podcasts.title_phrase_filter, podcasts_sql.TITLE_PHRASE_FILTER_SQL),
     ("table_overwrite", podcasts.table_overwrite, podcasts_sql.ENGLISH_EPISODES_SQL),
+    ("shows_snapshot", podcasts.shows_snapshot, podcasts_sql.SHOWS_SNAPSHOT_SQL),
+    ("shows_dedup", podcasts.shows_dedup, podcasts_sql.SHOWS_DEDUP_SQL),
+    ("show_episode_completeness", podcasts.show_episode_completeness, podcasts_sql.SHOW_EPISODE_COMPLETENESS_SQL),
+    ("episodes_per_language_month", podcasts.episodes_per_language_month, podcasts_sql.EPISODES_PER_LANGUAGE_MONTH_SQL),
+    ("episode_field_violations", podcasts.episode_field_violations, podcasts_sql.EPISODE_FIELD_VIOLATIONS_SQL),
+    ("stale_mentions", podcasts.stale_mentions, podcasts_sql.STALE_MENTIONS_SQL),
+    ("upsert_rows", podcasts.upsert_rows, podcasts_sql.UPSERT_ROWS_SQL),
+    ("episode_mentions_refresh", podcasts.episode_mentions_refresh, podcasts_sql.EPISODE_MENTIONS_REFRESH_SQL),
+    ("mentions_by_show", podcasts.mentions_by_show, podcasts_sql.MENTIONS_BY_SHOW_SQL),
+    ("api_paged_scan", podcasts.api_paged_scan, podcasts_sql.API_PAGED_SCAN_SQL),
+    ("page_chain_audit", podcasts.page_chain_audit, podcasts_sql.PAGE_CHAIN_AUDIT_SQL),
 ]
 
 
