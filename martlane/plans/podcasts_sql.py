@@ -271,3 +271,15 @@ SELECT r.request_id, r.show_id, COALESCE(p.pages, 0) AS pages, COALESCE(p.items,
 FROM api_requests r LEFT JOIN per p USING (request_id) LEFT JOIN ended e USING (request_id)
 WHERE r.kind = 'episodes'
 """
+
+# Episodes naming the phrase only in a form the exact filter misses; the fold
+# is DuckDB's strip_accents then lower.
+TITLE_PHRASE_VARIANTS_SQL = f"""
+SELECT id, name, exact, folded, in_description FROM (
+  SELECT id, name,
+         COALESCE(contains(name, 'Vila Ébano'), false) AS exact,
+         COALESCE(contains(lower(strip_accents(name)), 'vila ebano'), false) AS folded,
+         COALESCE(contains(lower(strip_accents(description)), 'vila ebano'), false) AS in_description
+  FROM ({EPISODE_DEDUP_LATEST_SQL})
+) WHERE NOT exact AND (folded OR in_description)
+"""

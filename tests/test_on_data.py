@@ -76,6 +76,7 @@ CASES = [
     ("mentions_by_show", podcasts.mentions_by_show, podcasts_sql.MENTIONS_BY_SHOW_SQL),
     ("api_paged_scan", podcasts.api_paged_scan, podcasts_sql.API_PAGED_SCAN_SQL),
     ("page_chain_audit", podcasts.page_chain_audit, podcasts_sql.PAGE_CHAIN_AUDIT_SQL),
+    ("title_phrase_variants", podcasts.title_phrase_variants, podcasts_sql.TITLE_PHRASE_VARIANTS_SQL),
 ]
 
 
