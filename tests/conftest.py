@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from martlane.session import use_local_root_if_unset
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,8 +23,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="martlane-tests-"))
+    use_local_root_if_unset(session, "martlane-tests-")
     yield session
 
 
