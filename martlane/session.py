@@ -26,6 +26,9 @@ def build_session(
     cores (adaptive execution coalesces small partitions down to
     ``advisory_partition_bytes`` and splits skewed ones), and keep
     ``max_partition_bytes`` so that one scan task fits in executor memory.
+    Streaming state lives in RocksDB (off-heap, spilled to local disk and
+    checkpointed as changelogs), so per-episode state does not press on
+    executor heaps.
     """
     return (
         SparkSession.builder.master(master)
@@ -39,6 +42,11 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
