@@ -45,7 +45,7 @@ def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     Columns: request_id, show_id, url, page_no, page_id, fetched_at, pos,
     the eight episode columns and reason (NULL when the record fits).
     """
-    return api.episode_values(api.items(api.episode_responses(pages, requests)))
+    return api.episode_records(pages, requests)
 
 
 def snapshot_of(records: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,8 +304,10 @@ def items(responses: DataFrame, path: str = "$.items", strict: bool = True) -> D
     With ``strict``, a body without that array fails the job (an empty
     array gives no rows). Other columns of ``responses`` except body are kept.
     """
-    arr = F.try_variant_get(F.parse_json("body"), path, "array<variant>")
     keep = [c for c in responses.columns if c != "body"]
+    # Parse once into its own column; the check and the explode both read it.
+    parsed = responses.select(*keep, F.try_variant_get(F.parse_json("body"), path, "array<variant>").alias("_items"))
+    arr = F.col("_items")
     if strict:
         # Checked inside the generator's input, not in a filter: the
         # optimiser may push a filter below earlier joins onto rows this
@@ -313,7 +315,7 @@ def items(responses: DataFrame, path: str = "$.items", strict: bool = True) -> D
         # on its own rows and cannot be pruned.
         msg = F.concat(F.lit(f"response has no {path} array: page "), F.col("page_id").cast("string"))
         arr = F.when(arr.isNull(), F.raise_error(msg)).otherwise(arr)
-    exploded = responses.select(*keep, F.posexplode(arr).alias("pos", "item"))
+    exploded = parsed.select(*keep, F.posexplode(arr).alias("pos", "item"))
     return exploded.withColumn("pos", F.col("pos").cast("bigint"))
 
 
@@ -345,6 +347,54 @@ def episode_values(item_rows: DataFrame) -> DataFrame:
     )
 
 
+def _typed_item(it: Column) -> Column:
+    """One item's episode fields, typed, with the first field that does not fit."""
+    reason = (
+        F.when(~J.date_fits(it, "release_date"), F.lit("release_date"))
+        .when(~J.integer_fits(it, "duration_ms"), F.lit("duration_ms"))
+        .when(~J.boolean_fits(it, "explicit"), F.lit("explicit"))
+    )
+    return F.struct(
+        J.text_field(it, "id").alias("id"),
+        J.text_field(it, "name").alias("name"),
+        J.text_field(it, "description").alias("description"),
+        J.date_field(it, "release_date").alias("release_date"),
+        J.integer_field(it, "duration_ms").alias("duration_ms"),
+        J.text_field(it, "language").alias("language"),
+        J.boolean_field(it, "explicit").alias("explicit"),
+        J.text_field(it, "type").alias("type"),
+        reason.alias("reason"),
+    )
+
+
+def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Typed episode records of each request's chosen responses.
+
+    Same rows as ``episode_values(items(episode_responses(...)))``, planned
+    so that bodies are parsed and reduced to the eight typed fields per item
+    *before* the shuffle that picks each URL's earliest response: the
+    exchange carries compact records, not whole bodies with their nested
+    extras. Columns: request_id, show_id, url, page_no, page_id, fetched_at,
+    pos, the eight episode columns and reason.
+    """
+    eps = requests_of(requests, EPISODES).select("request_id", "show_id")
+    ok = pages.filter(F.col("status") == OK).join(eps, "request_id")
+    meta = ["request_id", "show_id", "url", "page_no", "page_id", "fetched_at"]
+    parsed = ok.select(*meta, F.try_variant_get(F.parse_json("body"), "$.items", "array<variant>").alias("_items"))
+    msg = F.concat(F.lit("response has no $.items array: page "), F.col("page_id").cast("string"))
+    checked = F.when(F.col("_items").isNull(), F.raise_error(msg)).otherwise(F.col("_items"))
+    compact = parsed.select(*meta, F.transform(checked, _typed_item).alias("_recs"))
+    chosen = _earliest_per(compact, ["request_id", "url"])
+    out = chosen.select(
+        "request_id", "show_id", "url", "page_no", "page_id", "fetched_at",
+        F.posexplode("_recs").alias("pos", "r"),
+    )
+    return out.select(
+        "request_id", "show_id", "url", "page_no", "page_id", "fetched_at",
+        F.col("pos").cast("bigint").alias("pos"), "r.*",
+    )
+
+
 def field_violations(item_rows: DataFrame) -> DataFrame:
     """One row per field of each item that does not fit its declared type."""
     it = F.col("item")
