@@ -48,12 +48,13 @@ def reload_dedup(sales: DataFrame) -> DataFrame:
 
     Rows sharing the line and loaded_at are identical copies, so any one is
     kept. Equal values on different sheet rows are distinct sales and stay.
-    ``max_by`` aggregates partially before the shuffle, so repeated loads are
-    collapsed inside each task. Running it twice gives the same rows.
+    Written as a top-1 window: Spark keeps only each line's latest copy
+    inside every task before the shuffle (a partial window group limit),
+    so repeated loads are collapsed early. Running it twice gives the same
+    rows.
     """
-    other = [c for c in sales.columns if c not in LINE_KEY]
-    latest = F.max_by(F.struct(*other), F.col("loaded_at")).alias("r")
-    return sales.groupBy(*LINE_KEY).agg(latest).select(*LINE_KEY, *[F.col(f"r.{c}").alias(c) for c in other])
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at").desc())
+    return sales.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def quality_report(sales: DataFrame) -> DataFrame:
