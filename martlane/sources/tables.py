@@ -48,10 +48,6 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
     def table_dir(self, db: str, name: str) -> str:
         return f"{self.root}/{_check_name(db)}/{_check_name(name)}"
 

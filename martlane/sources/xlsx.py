@@ -220,7 +220,9 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                wb = Workbook(bytes(content) if content is not None else b"")
+                if content is None:
+                    raise WorkbookError("content was not read (a name Spark's file sources skip)")
+                wb = Workbook(bytes(content))
                 system = 1904 if wb.date1904 else 1900
                 headers: dict[int, str] = {}
                 out = []
@@ -344,9 +346,11 @@ def inventory(listing: DataFrame) -> DataFrame:
 def read_workbooks(spark, paths: str | list[str]) -> DataFrame:
     """Sales lines of the workbooks at ``paths`` (files or folders), bound by header.
 
-    Reads the files with Spark's binaryFile source; each workbook is decoded
-    on an executor. Undecodable workbooks add no rows (see
-    :func:`decode_failures` on :func:`sheet_rows` for the report).
+    Reads the files with Spark's binaryFile source, which skips zero-byte
+    files and names starting with '_' or '.'; use
+    :func:`martlane.sources.landing.read_landing_folder` with
+    :func:`sheet_rows` to have those reported. Each workbook is decoded on
+    an executor; undecodable workbooks add no rows.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     return bind_sales(sheet_rows(listing.filter(F.col("path").endswith(".xlsx"))))

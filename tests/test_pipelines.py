@@ -69,3 +69,30 @@ def test_reconverting_replaces_only_that_workbook(spark, scratch):
         ("landing/sales/2017/01/Store 000001.xlsx", 2, "BETA", dt.date(2017, 1, 5).isoformat()),
         ("landing/sales/2017/02/Store 000002.xlsx", 1, 'NOVA, "X"', dt.date(2017, 2, 2).isoformat()),
     ]
+
+
+def test_landing_folder_lists_hidden_and_empty_files(spark, scratch):
+    import os
+
+    from martlane.sources.landing import missing_inputs, read_landing_folder
+    from martlane.sources.xlsx import decode_failures, sheet_rows
+
+    folder = f"{scratch}/landing"
+    os.makedirs(f"{folder}/landing/sales/2019/12")
+    names = {"Store 000001 (1).xlsx": BOOKS["landing/sales/2017/01/Store 000001.xlsx"],
+             "_tmp_Store 000001.xlsx": BOOKS["landing/sales/2017/02/Store 000002.xlsx"],
+             "Store 000001 vazio.xlsx": b""}
+    for name, data in names.items():
+        with open(f"{folder}/landing/sales/2019/12/{name}", "wb") as fh:
+            fh.write(data)
+    listing = read_landing_folder(spark, folder)
+    got = sorted((r["path"], r["length"], r["content"] is None) for r in listing.collect())
+    assert got == [
+        ("landing/sales/2019/12/Store 000001 (1).xlsx", len(names["Store 000001 (1).xlsx"]), False),
+        ("landing/sales/2019/12/Store 000001 vazio.xlsx", 0, False),
+        ("landing/sales/2019/12/_tmp_Store 000001.xlsx", len(names["_tmp_Store 000001.xlsx"]), True),
+    ]
+    manifest = spark.createDataFrame([(p,) for p, _, _ in got] + [("landing/sales/2019/12/absent.xlsx",)], "path string")
+    assert [r["path"] for r in missing_inputs(manifest, listing).collect()] == ["landing/sales/2019/12/absent.xlsx"]
+    failed = sorted(r["file"] for r in decode_failures(sheet_rows(listing)).collect())
+    assert failed == ["landing/sales/2019/12/Store 000001 vazio.xlsx", "landing/sales/2019/12/_tmp_Store 000001.xlsx"]
