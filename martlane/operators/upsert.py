@@ -70,12 +70,20 @@ def upsert(
     source: DataFrame,
     keys: list[str],
     update: list[str] | None = None,
+    hot_rows: int = 1_000_000,
+    hot_spread: int = 64,
 ) -> DataFrame:
     """The target after merging ``source`` on ``keys`` (lazy; raises at write).
 
     ``update`` lists the columns replaced on a match; by default every
     non-key column. Source columns are bound by name and cast to the
     target's types; the output keeps the target's column order.
+
+    A key held by ``hot_rows`` or more target rows is hot: its target rows
+    are spread over ``hot_spread`` buckets and its (single) source row is
+    copied to each bucket, so one key does not pile into one task. The set
+    of hot keys has at most |target| / ``hot_rows`` entries, which bounds the
+    broadcast that tags them.
     """
     tcols = target.columns
     upd = [c for c in tcols if c not in keys] if update is None else list(update)
@@ -85,22 +93,48 @@ def upsert(
     types = {f.name: f.dataType for f in target.schema.fields}
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in tcols])
 
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in tcols], F.lit(True).alias("_t"))
-    s = src.select(*[F.col(c).alias(f"s_{c}") for c in tcols], F.lit(True).alias("_s"))
-    t = t.withColumn("_jk", _join_key([f"t_{k}" for k in keys]))
-    s = s.withColumn("_jk", _join_key([f"s_{k}" for k in keys]))
-    s = s.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy("_jk")))
-
-    # The shuffle key alone is the equi-join key, so the join reuses the
-    # window's partitioning; equality on the keys themselves, kept as a
-    # residual condition, stops NULL keys from ever matching.
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    hot = (
+        target.filter(has_key)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= hot_rows)
+        .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_hot"))
+    )
+
+    def tagged(df: DataFrame, prefix: str) -> DataFrame:
+        cond = reduce(lambda a, b: a & b, [F.col(f"{prefix}{k}") == F.col(f"_h_{k}") for k in keys])
+        out = df.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{k}" for k in keys])
+        return out.withColumn(f"_{prefix}hot", F.coalesce(F.col("_hot"), F.lit(False))).drop("_hot")
+
+    t = tagged(target.select(*[F.col(c).alias(f"t_{c}") for c in tcols], F.lit(True).alias("_t")), "t_")
+    s = tagged(src.select(*[F.col(c).alias(f"s_{c}") for c in tcols], F.lit(True).alias("_s")), "s_")
+
+    # Target rows of a hot key go to a random bucket; the key's source rows
+    # are copied to every bucket. Counting source rows per (key, bucket)
+    # after copying still counts them per key, and shares the join's shuffle.
+    t_bucket = F.when(F.col("_t_hot"), (F.rand(29) * hot_spread).cast("int")).otherwise(F.lit(0))
+    s_bucket = F.explode(
+        F.when(F.col("_s_hot"), F.sequence(F.lit(0), F.lit(hot_spread - 1))).otherwise(F.array(F.lit(0)))
+    )
+    t = t.withColumn("_tjk", F.struct(_join_key([f"t_{k}" for k in keys]).alias("k"), t_bucket.alias("b")))
+    s = s.withColumn("_sb", s_bucket)
+    s = s.withColumn("_sjk", F.struct(_join_key([f"s_{k}" for k in keys]).alias("k"), F.col("_sb").alias("b")))
+    s = s.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy("_sjk")))
+
+    # The shuffle key alone is the equi-join key; equality on the keys
+    # themselves, kept as a residual condition, stops NULL keys from ever
+    # matching.
     same = reduce(lambda a, b: a & b, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys])
-    cond = (t["_jk"] == s["_jk"]) & F.coalesce(same, F.lit(False))
+    cond = (F.col("_tjk") == F.col("_sjk")) & F.coalesce(same, F.lit(False))
     j = t.join(s, cond, "full")
 
     matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
     message = F.concat(F.lit(f"{DUPLICATE_MATCH} key=["), _key_text([F.col(f"t_{k}") for k in keys]), F.lit("]"))
     j = j.filter(F.when(matched & (F.col("_s_n") > 1), F.raise_error(message)).otherwise(F.lit(True)))
+    # A hot key's source copies that met no target row in their bucket are
+    # not inserts: the key is in the target by definition.
+    j = j.filter(F.col("_t").isNotNull() | ~F.coalesce(F.col("_s_hot"), F.lit(False)))
 
     out = []
     for c in tcols:

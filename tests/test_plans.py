@@ -34,8 +34,10 @@ def test_merge_shuffles_each_side_once(spark, scratch):
     plan = _plan(upsert(target, rollup(facts, "by_brand_month"), ["id"], ["qty"]))
     assert not any(n in plan for n in PYTHON_NODES)
     assert "SortMergeJoin" in plan and "FullOuter" in plan
-    # target side, source aggregation, source key partitioning (shared by window and join)
-    assert plan.count("Exchange") == 3
+    # each side is hash-partitioned once on its join key; the source's
+    # duplicate count (a window) shares that partitioning with the join
+    assert plan.count("hashpartitioning(_tjk") == 1
+    assert plan.count("hashpartitioning(_sjk") == 1
 
 
 def test_phrase_filter_reaches_the_scan(spark, scratch):
