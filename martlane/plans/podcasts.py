@@ -110,7 +110,7 @@ def api_search_scan(spark: SparkSession, folder: str) -> DataFrame:
 def api_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each episode request's chain of responses along next links."""
     pages, requests = _recorded(spark, folder)
-    chains = api.follow_chains(spark, api.response_links(api.episode_responses(pages, requests)))
+    chains = api.follow_chains(spark, api.episode_links(pages, requests))
     endings = api.chain_endings(chains, requests).filter(F.col("ended").isin("loop", "break"))
     for r in endings.limit(100).collect():
         log.warning("request %s chain ended in a %s at %s", r["request_id"], r["ended"], r["stop_url"])
@@ -120,7 +120,7 @@ def api_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per episode request: how its chain ended and whether it was complete."""
     pages, requests = _recorded(spark, folder)
-    chains = api.follow_chains(spark, api.response_links(api.episode_responses(pages, requests)))
+    chains = api.follow_chains(spark, api.episode_links(pages, requests))
     e = api.chain_endings(chains, requests)
     complete = F.col("ended").isin("end", "loop") & F.coalesce(F.col("items") == F.col("declared_total"), F.lit(False))
     return e.select("request_id", "show_id", "pages", "items", "declared_total", "ended", complete.alias("complete"))

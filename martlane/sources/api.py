@@ -139,19 +139,31 @@ def episode_responses(pages: DataFrame, requests: DataFrame) -> DataFrame:
 
 def response_links(responses: DataFrame) -> DataFrame:
     """Chain metadata of each response: next link, item count, declared total."""
-    v = F.parse_json("body")
-    return responses.select(
-        "request_id",
-        "url",
-        "page_no",
-        "page_id",
-        "fetched_at",
+    keep = ["request_id", "url", "page_no", "page_id", "fetched_at"]
+    # Parsed once into its own column; the three fields read it.
+    parsed = responses.select(*keep, F.parse_json("body").alias("_v"))
+    v = F.col("_v")
+    return parsed.select(
+        *keep,
         F.try_variant_get(v, "$.next", "string").alias("next_url"),
         F.size(F.try_variant_get(v, "$.items", "array<variant>")).cast("bigint").alias("item_count"),
         F.try_variant_get(v, "$.total", "bigint").alias("declared_total"),
     )
 
 
+def episode_links(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Chain metadata of each episode request's chosen responses.
+
+    Same rows as ``response_links(episode_responses(...))``, but the next
+    link, item count and declared total are read from each body before the
+    shuffle that picks each URL's earliest response, so that shuffle moves
+    a few narrow columns instead of whole bodies.
+    """
+    eps = requests_of(requests, EPISODES).select("request_id")
+    ok = pages.filter(F.col("status") == OK).join(eps, "request_id", "left_semi")
+    return _earliest_per(response_links(ok), ["request_id", "url"])
+
+
 def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Walk each request's chain from its first page along ``next`` links.
 

@@ -63,7 +63,11 @@ def recorded(spark):
 
 def test_chains_end_loop_break_none(spark, recorded):
     pages, requests = recorded
-    chains = api.follow_chains(spark, api.response_links(api.episode_responses(pages, requests)))
+    links = api.episode_links(pages, requests)
+    assert sorted(map(tuple, links.collect())) == sorted(
+        map(tuple, api.response_links(api.episode_responses(pages, requests)).collect())
+    )
+    chains = api.follow_chains(spark, links)
     hops = sorted((r["request_id"], r["hop"], r["url"], r["page_id"], r["item_count"]) for r in chains.collect())
     assert hops == [(1, 0, "a0", 2, 2), (1, 1, "a1", 3, 1), (2, 0, "b0", 4, 1), (2, 1, "b1", 5, 1), (3, 0, "c0", 7, 1)]
     ends = {r["request_id"]: (r["ended"], r["stop_url"], r["pages"], r["items"], r["declared_total"])
