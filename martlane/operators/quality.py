@@ -143,3 +143,34 @@ def mart_key_collisions(sales: DataFrame, base: DataFrame | None = None) -> Data
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def diff_by_key(old: DataFrame, new: DataFrame, key: str = "id", measure: str = "qty") -> DataFrame:
+    """Per non-NULL key on either side: row counts, measure sums and a status.
+
+    status is 'only_old', 'only_new', 'same' (both present, sums equal with
+    NULL equal to NULL) or 'changed'. Each side is reduced to one row per
+    key before the full outer join.
+    """
+    def per_key(df: DataFrame, side: str) -> DataFrame:
+        return (
+            df.filter(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias(f"{side}_rows"), F.sum(measure).alias(f"{side}_{measure}"))
+        )
+
+    j = per_key(old, "old").join(per_key(new, "new"), key, "full")
+    status = (
+        F.when(F.col("new_rows").isNull(), "only_old")
+        .when(F.col("old_rows").isNull(), "only_new")
+        .when(F.col(f"old_{measure}").eqNullSafe(F.col(f"new_{measure}")), "same")
+        .otherwise("changed")
+    )
+    return j.select(
+        key,
+        F.coalesce("old_rows", F.lit(0)).cast("bigint").alias("old_rows"),
+        F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
+        f"old_{measure}",
+        f"new_{measure}",
+        status.alias("status"),
+    )

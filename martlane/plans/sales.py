@@ -174,33 +174,20 @@ def merge_match_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Per id, saved versus freshly computed brand-by-month totals."""
-    old = (
-        read_input(spark, folder, SAVED_BRAND_MONTH)
-        .filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("old_rows"), F.sum("qty").alias("old_qty"))
-    )
-    new = (
-        rollup(_facts(spark, folder), "by_brand_month")
-        .filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("new_rows"), F.sum("qty").alias("new_qty"))
-    )
-    j = old.join(new, "id", "full")
-    status = (
-        F.when(F.col("new_rows").isNull(), "only_old")
-        .when(F.col("old_rows").isNull(), "only_new")
-        .when(F.col("old_qty").eqNullSafe(F.col("new_qty")), "same")
-        .otherwise("changed")
-    )
-    return j.select(
-        "id",
-        F.coalesce("old_rows", F.lit(0)).cast("bigint").alias("old_rows"),
-        F.coalesce("new_rows", F.lit(0)).cast("bigint").alias("new_rows"),
-        "old_qty",
-        "new_qty",
-        status.alias("status"),
-    )
+    old = read_input(spark, folder, SAVED_BRAND_MONTH)
+    new = rollup(_facts(spark, folder), "by_brand_month")
+    return quality.diff_by_key(old, new)
+
+
+def mart_version_diff(store: TableStore, db: str, mart: str, old_version: int | None = None) -> DataFrame:
+    """What the last refresh changed in a stored mart: its latest version
+    against an earlier one (by default the one before), per id."""
+    table, _ = MART_TABLES[mart]
+    versions = store.versions(db, table)
+    if len(versions) < 2 and old_version is None:
+        raise ValueError(f"{db}.{table} has no earlier version to compare with")
+    before = old_version if old_version is not None else versions[-2]
+    return quality.diff_by_key(store.read_version(db, table, before), store.open(db, table))
 
 
 def upsert_measures(spark: SparkSession, folder: str) -> DataFrame:

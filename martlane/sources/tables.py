@@ -96,6 +96,16 @@ class TableStore:
             spark.sql(f"DROP TABLE {q}")
         spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")
 
+    def versions(self, db: str, name: str) -> list[int]:
+        """Committed version numbers of a table, oldest first."""
+        return [n for n, ok in self._versions(db, name) if ok]
+
+    def read_version(self, db: str, name: str, version: int) -> DataFrame:
+        """Scan one committed version of a table (older versions are kept)."""
+        if version not in self.versions(db, name):
+            raise FileNotFoundError(f"table {db}.{name} has no committed version {version}")
+        return self.spark.read.parquet(f"{self.table_dir(db, name)}/v{version:06d}")
+
     def exists(self, db: str, name: str) -> bool:
         return self.current_path(db, name) is not None
 

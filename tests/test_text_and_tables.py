@@ -100,3 +100,25 @@ def test_utc_rules_do_not_depend_on_session_time_zone(spark):
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == results[2]
     assert results[0][0] == [("landing/sales/2017/01/Store 000001.xlsx", 30)]
+
+
+def test_versions_are_kept_and_readable(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.overwrite(spark.createDataFrame([(1, 10), (2, 20)], "id bigint, qty bigint"), "db5", "m")
+    store.overwrite(spark.createDataFrame([(1, 11), (3, 30), (None, 5)], "id bigint, qty bigint"), "db5", "m")
+    assert store.versions("db5", "m") == [1, 2]
+    assert sorted(map(tuple, store.read_version("db5", "m", 1).collect())) == [(1, 10), (2, 20)]
+
+
+def test_diff_by_key(spark):
+    from martlane.operators.quality import diff_by_key
+
+    old = spark.createDataFrame([(1, 10), (2, 20), (4, None), (None, 1)], "id bigint, qty bigint")
+    new = spark.createDataFrame([(1, 11), (3, 30), (4, None), (4, None)], "id bigint, qty bigint")
+    got = sorted(map(tuple, diff_by_key(old, new).collect()))
+    assert got == [
+        (1, 1, 1, 10, 11, "changed"),
+        (2, 1, 0, 20, None, "only_old"),
+        (3, 0, 1, None, 30, "only_new"),
+        (4, 1, 2, None, None, "same"),
+    ]
