@@ -10,12 +10,14 @@ THEN INSERT``:
 * unmatched target rows stay; unmatched source rows are inserted, repeated
   keys each; nothing is deleted.
 
-Plan: the source is counted per key with a window partitioned by the key,
-then full-outer-joined to the target on the same key, so both sides are
-hash-partitioned once and the join reuses the window's partitioning. Rows
-with a NULL key get a salted shuffle key, so many of them do not pile into
-one task. The duplicate check is a ``raise_error`` inside a filter, so
-column pruning can never remove it.
+Plan: both sides get a shuffle key made of the merge key and a bucket. The
+source is counted per shuffle key with a window and full-outer-joined to
+the target on the same shuffle key, so each side is hash-partitioned once
+and the join reuses the window's partitioning. Rows with a NULL key get a
+salted shuffle key, so many of them do not pile into one task; a key held
+by very many target rows is spread over buckets, its source row copied to
+each. The duplicate check is a ``raise_error`` inside a filter, so column
+pruning can never remove it.
 """
 
 from __future__ import annotations
