@@ -182,9 +182,8 @@ def episode_items_flat(spark: SparkSession, folder: str) -> DataFrame:
     """
     pages, requests = _recorded(spark, folder)
     rows = api.items(api.episode_responses(pages, requests))
-    nested = rows.select("page_id", "pos", F.from_json(F.to_json("item"), EPISODE_ITEM_SCHEMA).alias("r")).select(
-        "page_id", "pos", "r.*"
-    )
+    typed = F.try_variant_get("item", "$", EPISODE_ITEM_SCHEMA.simpleString())
+    nested = rows.select("page_id", "pos", typed.alias("r")).select("page_id", "pos", "r.*")
     return select_columns(flatten_structs(nested), EPISODE_ITEM_COLUMNS)
 
 
