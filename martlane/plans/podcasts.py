@@ -189,8 +189,7 @@ def episode_items_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def episode_field_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Episode record fields that do not fit their declared types, with raw JSON."""
-    pages, requests = _recorded(spark, folder)
-    return api.field_violations(api.items(api.episode_responses(pages, requests)))
+    return api.episode_field_violations(*_recorded(spark, folder))
 
 
 # -- snapshots ------------------------------------------------------------------

@@ -407,6 +407,51 @@ def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def _violations_of(it: Column, pos: Column) -> Column:
+    """The fields of one item that do not fit, as (pos, id, field, raw) structs."""
+    checks = [
+        ("release_date", J.date_fits(it, "release_date")),
+        ("duration_ms", J.integer_fits(it, "duration_ms")),
+        ("explicit", J.boolean_fits(it, "explicit")),
+    ]
+    found = F.array(
+        *[
+            F.when(
+                ~ok,
+                F.struct(
+                    pos.cast("bigint").alias("pos"),
+                    J.text_field(it, "id").alias("id"),
+                    F.lit(name).alias("field"),
+                    J.raw_json(it, name).alias("raw"),
+                ),
+            )
+            for name, ok in checks
+        ]
+    )
+    return F.filter(found, lambda x: x.isNotNull())
+
+
+def episode_field_violations(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Fields of the chosen responses' records that do not fit their types.
+
+    Same rows as ``field_violations(items(episode_responses(...)))``; each
+    page's violations are found before the shuffle that picks each URL's
+    earliest response, so that shuffle carries only them. Columns: page_id,
+    pos, id, field, raw (the field's JSON text).
+    """
+    eps = requests_of(requests, EPISODES).select("request_id")
+    ok = pages.filter(F.col("status") == OK).join(eps, "request_id", "left_semi")
+    meta = ["request_id", "url", "page_id", "fetched_at"]
+    parsed = ok.select(*meta, F.try_variant_get(F.parse_json("body"), "$.items", "array<variant>").alias("_items"))
+    msg = F.concat(F.lit("response has no $.items array: page "), F.col("page_id").cast("string"))
+    checked = F.when(F.col("_items").isNull(), F.raise_error(msg)).otherwise(F.col("_items"))
+    bad = F.flatten(F.transform(checked, lambda it, i: _violations_of(it, i)))
+    chosen = _earliest_per(parsed.select(*meta, bad.alias("_bad")), ["request_id", "url"])
+    return chosen.select("page_id", F.explode("_bad").alias("v")).select(
+        "page_id", "v.pos", "v.id", "v.field", "v.raw"
+    )
+
+
 def field_violations(item_rows: DataFrame) -> DataFrame:
     """One row per field of each item that does not fit its declared type."""
     it = F.col("item")

@@ -84,6 +84,8 @@ def test_snapshot_reads_each_url_once_and_quarantines(spark, recorded):
     assert bad == [("e3", "release_date"), ("e6", "explicit")]
     viol = sorted((r["id"], r["field"], r["raw"]) for r in api.field_violations(api.items(api.episode_responses(pages, requests))).collect())
     assert viol == [("e3", "duration_ms", '"7"'), ("e3", "release_date", '"2021"'), ("e6", "explicit", '"yes"')]
+    early = sorted((r["id"], r["field"], r["raw"]) for r in api.episode_field_violations(pages, requests).collect())
+    assert early == viol
 
 
 def test_error_pages(spark, recorded):
