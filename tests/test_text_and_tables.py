@@ -122,3 +122,13 @@ def test_diff_by_key(spark):
         (3, 0, 1, None, 30, "only_new"),
         (4, 1, 2, None, None, "same"),
     ]
+
+
+def test_ship_package_zips_the_library(spark, scratch):
+    import zipfile
+
+    from martlane.session import ship_package
+
+    path = ship_package(spark, scratch)
+    names = zipfile.ZipFile(path).namelist()
+    assert "martlane/__init__.py" in names and "martlane/sources/xlsx.py" in names
