@@ -179,3 +179,71 @@ def test_stale_mentions_matches_brute_force(spark, folder):
         if r["id"] is not None and r["id"] not in matching
     )
     assert _bag(podcasts.stale_mentions(spark, folder).collect()) == want
+
+
+def _exports_by_hand(duck, prefix, columns):
+    """Typed rows and per-file checks of CSV exports, parsed in plain Python."""
+    import csv
+    import datetime as dt
+    import io
+    import re
+
+    def parse(v, kind):
+        if v == "":
+            return True, None
+        if kind == "bigint":
+            return (True, int(v)) if re.fullmatch(r"-?[0-9]+", v) else (False, None)
+        if kind == "date":
+            if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+                return False, None
+            try:
+                return True, dt.date.fromisoformat(v)
+            except ValueError:
+                return False, None
+        if kind == "boolean":
+            return (True, v.lower() == "true") if v.lower() in ("true", "false") else (False, None)
+        return True, v
+
+    rows, checks = [], {}
+    for path, content in duck.execute(
+        f"SELECT path, content FROM landing_files WHERE starts_with(path, '{prefix}')"
+    ).fetchall():
+        records = list(csv.reader(io.StringIO(bytes(content).decode("utf-8-sig"), newline="")))[1:]
+        first_bad, bad_col, typed = None, None, []
+        for no, rec in enumerate(records, start=1):
+            values = []
+            for i, (name, kind) in enumerate(columns):
+                ok, val = parse(rec[i], kind) if i < len(rec) else (False, None)
+                if not ok and first_bad is None:
+                    first_bad, bad_col = no, name
+                values.append(val)
+            typed.append((path, *values))
+        checks[path] = (len(records), "ok" if first_bad is None else "failed", first_bad, bad_col)
+        if first_bad is None:
+            rows.extend(typed)
+    return Counter(rows), checks
+
+
+EPISODE_CSV = [("id", "string"), ("name", "string"), ("description", "string"), ("release_date", "date"),
+               ("duration_ms", "bigint"), ("language", "string"), ("explicit", "boolean"), ("type", "string")]
+SHOW_CSV = [("name", "string"), ("description", "string"), ("id", "string"), ("total_episodes", "bigint")]
+
+
+def test_csv_exports_match_parsing_by_hand(spark, folder, duck):
+    eps_rows, eps_checks = _exports_by_hand(duck, "landing/exports/episodes/", EPISODE_CSV)
+    show_rows, show_checks = _exports_by_hand(duck, "landing/exports/shows/", SHOW_CSV)
+    assert Counter(map(tuple, landing.episode_export_load(spark, folder).collect())) == eps_rows
+    shows = Counter(tuple(r) for r in landing.csv_scan_typed(spark, folder).collect())
+    assert shows == Counter(r[1:] for r in show_rows.elements())
+    checks = {r["path"]: tuple(r)[1:] for r in landing.csv_export_check(spark, folder).collect()}
+    assert checks == {**eps_checks, **show_checks}
+
+
+def test_union_pages_is_snapshot_plus_exports(spark, folder, duck):
+    eps_rows, _ = _exports_by_hand(duck, "landing/exports/episodes/", EPISODE_CSV)
+    exports = Counter()
+    for r, n in eps_rows.items():
+        _, id_, name, desc, rd, dur, _, expl, typ = r
+        exports[(id_, name, desc, rd, dur, None, expl, typ)] += n
+    want = _bag(duck.execute(podcasts_sql.EPISODES_SNAPSHOT_SQL).fetchall()) + exports
+    assert _bag(podcasts.union_pages(spark, folder).collect()) == want
