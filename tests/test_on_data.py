@@ -247,3 +247,37 @@ def test_union_pages_is_snapshot_plus_exports(spark, folder, duck):
         exports[(id_, name, desc, rd, dur, None, expl, typ)] += n
     want = _bag(duck.execute(podcasts_sql.EPISODES_SNAPSHOT_SQL).fetchall()) + exports
     assert _bag(podcasts.union_pages(spark, folder).collect()) == want
+
+
+def test_csv_inference_matches_inferring_by_hand(spark, folder, duck):
+    import csv
+    import datetime as dt
+    import io
+    import re
+
+    files = duck.execute(
+        "SELECT path, content FROM landing_files WHERE starts_with(path, 'landing/processing/sales/')"
+    ).fetchall()
+    records = []
+    for _, content in files:
+        table = list(csv.reader(io.StringIO(bytes(content).decode("utf-8-sig"), newline="")))
+        records += [dict(zip(table[0], rec)) for rec in table[1:]]
+    names = list(dict.fromkeys(n for rec in records for n in rec))
+
+    def kind(values):
+        present = [v for v in values if v != ""]
+        if present and all(re.fullmatch(r"-?[0-9]+", v) for v in present):
+            return int
+        if present and all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in present):
+            return float
+        if present and all(re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v) for v in present):
+            return dt.date.fromisoformat
+        return str
+
+    kinds = {n: kind([rec.get(n, "") for rec in records]) for n in names}
+    want = Counter(
+        tuple(None if rec.get(n, "") == "" else kinds[n](rec[n]) for n in names) for rec in records
+    )
+    got = landing.csv_scan_inferred(spark, folder)
+    assert got.columns == names
+    assert Counter(map(tuple, got.collect())) == want
