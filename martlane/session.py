@@ -15,6 +15,7 @@ def build_session(
     app: str = "martlane",
     advisory_partition_bytes: str = "128m",
     max_partition_bytes: str = "128m",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """A session with the settings every job here relies on.
 
@@ -29,9 +30,16 @@ def build_session(
     Streaming state lives in RocksDB (off-heap, spilled to local disk and
     checkpointed as changelogs), so per-episode state does not press on
     executor heaps.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a shared folder) for a
+    new session; it is a core setting that cannot change once the session
+    runs.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
