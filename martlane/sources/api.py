@@ -222,6 +222,8 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
         shared_root(spark)
         return out.checkpoint(eager=True)
     finally:
+        spark.catalog.dropTempView(f"_chain_links_{suffix}")
+        spark.catalog.dropTempView(f"_chain_starts_{suffix}")
         l2.unpersist()
         links.unpersist()
         spark.conf.set("spark.sql.cteRecursionLevelLimit", prev_levels)
