@@ -46,3 +46,47 @@ def test_phrase_filter_reaches_the_scan(spark, scratch):
     df = spark.read.parquet(path).filter(contains_phrase("name", "Vila Ébano")).select("id")
     plan = _plan(df)
     assert "StringContains(name,Vila Ébano)" in plan
+
+
+def _shuffle_outputs(df):
+    """Output column names of every shuffle exchange in the physical plan."""
+    found = []
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            walk(node.executedPlan())
+            return
+        if "ShuffleExchange" in node.nodeName() or node.nodeName() == "Exchange":
+            out = node.output()
+            found.append([out.apply(i).name() for i in range(out.size())])
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
+def test_episode_dedup_shuffle_carries_typed_records_not_bodies(spark, scratch):
+    import datetime as dt
+    import json
+
+    from martlane.sources import api
+
+    body = json.dumps({"items": [{"id": "e1", "name": "n", "images": [{"url": "x"}]}], "next": None})
+    pages_path, reqs_path = f"{scratch}/pages", f"{scratch}/reqs"
+    spark.createDataFrame(
+        [(i, 1, i, f"u{i}", 200, dt.datetime(2020, 1, 1), body) for i in range(4)],
+        "page_id bigint, request_id bigint, page_no bigint, url string, status bigint, fetched_at timestamp, body string",
+    ).repartition(4).write.parquet(pages_path)
+    spark.createDataFrame([(1, "episodes", "s")], "request_id bigint, kind string, show_id string").write.parquet(reqs_path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")  # one small file per scan task
+    try:
+        pages, reqs = spark.read.parquet(pages_path), spark.read.parquet(reqs_path)
+        for df in (api.episode_records(pages, reqs), api.episode_links(pages, reqs)):
+            outputs = _shuffle_outputs(df)
+            assert outputs, "expected a shuffle to pick each URL's earliest response"
+            assert all("body" not in cols for cols in outputs)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
