@@ -281,3 +281,17 @@ def test_csv_inference_matches_inferring_by_hand(spark, folder, duck):
     got = landing.csv_scan_inferred(spark, folder)
     assert got.columns == names
     assert Counter(map(tuple, got.collect())) == want
+
+
+def test_duration_quantiles_have_bounded_rank_error(spark, folder, duck):
+    latest = duck.execute(podcasts_sql.EPISODE_DEDUP_LATEST_SQL).fetchall()
+    by_language = {}
+    for row in latest:
+        if row[4] is not None:
+            by_language.setdefault(row[5], []).append(row[4])
+    out = podcasts.episode_duration_quantiles(spark, folder).collect()
+    assert {r["language"] for r in out} == set(by_language)
+    for r in out:
+        values = by_language[r["language"]]
+        assert r["episodes"] == len(values)
+        assert _rank_ok(values, r["p50_ms"], 0.5) and _rank_ok(values, r["p90_ms"], 0.9)
