@@ -96,3 +96,34 @@ def test_landing_folder_lists_hidden_and_empty_files(spark, scratch):
     assert [r["path"] for r in missing_inputs(manifest, listing).collect()] == ["landing/sales/2019/12/absent.xlsx"]
     failed = sorted(r["file"] for r in decode_failures(sheet_rows(listing)).collect())
     assert failed == ["landing/sales/2019/12/Store 000001 vazio.xlsx", "landing/sales/2019/12/_tmp_Store 000001.xlsx"]
+
+
+def test_incremental_refresh_recomputes_touched_months_only(spark, scratch):
+    from martlane import schemas
+    from martlane.operators.rollups import rollup
+    from martlane.plans.marts import MART_TABLES
+    from martlane.plans.sales import refresh_touched_months
+
+    utc = dt.timezone.utc
+    cutoff = dt.datetime(2019, 7, 1, tzinfo=utc)
+
+    def fact(i, d, qty, loaded):
+        return ("landing/sales/2019/05/Store 000001.xlsx", i, 1, "B", 1, "L", d, qty, loaded)
+
+    rows = [
+        fact(1, dt.date(2019, 5, 3), 10, dt.datetime(2019, 6, 1, tzinfo=utc)),
+        fact(2, dt.date(2019, 6, 3), 5, dt.datetime(2019, 6, 20, tzinfo=utc)),
+        fact(3, None, 4, dt.datetime(2019, 6, 20, tzinfo=utc)),
+        fact(4, dt.date(2019, 5, 30), 7, dt.datetime(2019, 7, 2, tzinfo=utc)),  # a late row for May
+        fact(5, None, 1, dt.datetime(2019, 7, 3, 12, tzinfo=utc)),
+    ]
+    facts = spark.createDataFrame(rows, schemas.SALES_LOADED)
+    store = TableStore(spark, scratch)
+    table, schema = MART_TABLES["by_month"]
+    store.overwrite(rollup(facts.filter(F.col("loaded_at") < F.lit(cutoff)), "by_month"), "refined", table, schema)
+    out = sorted(map(tuple, refresh_touched_months(store, "refined", facts, cutoff).collect()), key=str)
+    # May is recomputed over all rows, June is untouched, the NULL group gains
+    # a second row with the all-rows total.
+    assert out == sorted([(52019, 17, 5, 2019), (62019, 5, 6, 2019), (None, 4, None, None), (None, 5, None, None)], key=str)
+    mark = store.open("refined", "sales_by_month_watermark").collect()[0][0]
+    assert mark == dt.datetime(2019, 7, 3, 12)
