@@ -112,3 +112,20 @@ def test_all_rollups_have_the_same_total(spark, rows):
     for mart in MART_NAMES:
         total = rollup(facts, mart).agg(F.sum("qty")).collect()[0][0]
         assert total == expected
+
+
+def test_late_file_boundary_is_exclusive(spark):
+    from martlane.operators.quality import late_file_loads
+
+    utc = dt.timezone.utc
+    month_end = dt.datetime(2017, 2, 1, tzinfo=utc)
+    rows = [
+        ("landing/sales/2017/01/Store 000001.xlsx", 1, 1, "B", 1, "L", D(2017, 1, 5), 1,
+         month_end + dt.timedelta(days=30)),
+        ("landing/sales/2017/01/Store 000002.xlsx", 1, 1, "B", 1, "L", D(2017, 1, 5), 1,
+         month_end + dt.timedelta(days=30, microseconds=1)),
+    ]
+    late = late_file_loads(spark.createDataFrame(rows, schemas.SALES_LOADED)).collect()
+    assert [(r["source_file"], r["file_year"], r["file_month"], r["days_late"]) for r in late] == [
+        ("landing/sales/2017/01/Store 000002.xlsx", 2017, 1, 30)
+    ]
