@@ -129,3 +129,18 @@ def test_late_file_boundary_is_exclusive(spark):
     assert [(r["source_file"], r["file_year"], r["file_month"], r["days_late"]) for r in late] == [
         ("landing/sales/2017/01/Store 000002.xlsx", 2017, 1, 30)
     ]
+
+
+def test_top_brands_break_ties_by_id_and_put_null_totals_last(spark):
+    from martlane.operators.analytics import top_brands_per_month
+
+    day = D(2017, 3, 1)
+    rows = [("f", i, b, "B", 1, "L", day, q) for i, (b, q) in enumerate(
+        [(9, 5), (2, 5), (4, None), (7, 8), (3, 1), (5, 2), (6, 0)])]
+    got = [(r["rank"], r["brand_id"], r["qty"]) for r in
+           top_brands_per_month(spark.createDataFrame(rows, schemas.SALES), 5).orderBy("rank").collect()]
+    assert got == [(1, 7, 8), (2, 2, 5), (3, 9, 5), (4, 5, 2), (5, 3, 1)]
+    few = [("f", 1, 4, "B", 1, "L", day, None), ("f", 2, 1, "B", 1, "L", day, 3)]
+    got_few = [(r["rank"], r["brand_id"], r["qty"]) for r in
+               top_brands_per_month(spark.createDataFrame(few, schemas.SALES), 5).orderBy("rank").collect()]
+    assert got_few == [(1, 1, 3), (2, 4, None)]
