@@ -144,3 +144,17 @@ def test_top_brands_break_ties_by_id_and_put_null_totals_last(spark):
     got_few = [(r["rank"], r["brand_id"], r["qty"]) for r in
                top_brands_per_month(spark.createDataFrame(few, schemas.SALES), 5).orderBy("rank").collect()]
     assert got_few == [(1, 1, 3), (2, 4, None)]
+
+
+def test_running_totals_skip_null_months_and_reset_each_year(spark):
+    from martlane.operators.analytics import monthly_running_totals
+
+    rows = [("f", i, 1, "B", 1, "L", d, q) for i, (d, q) in enumerate(
+        [(D(2017, 1, 9), 5), (D(2017, 2, 3), None), (D(2017, 3, 1), 3), (D(2018, 1, 2), 2), (None, 100)])]
+    got = [tuple(r) for r in monthly_running_totals(spark.createDataFrame(rows, schemas.SALES)).orderBy("month_start").collect()]
+    assert got == [
+        (D(2017, 1, 1), 5, 5, 5),
+        (D(2017, 2, 1), None, 5, 5),
+        (D(2017, 3, 1), 3, 8, 8),
+        (D(2018, 1, 1), 2, 2, 10),
+    ]
