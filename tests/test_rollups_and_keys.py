@@ -158,3 +158,21 @@ def test_running_totals_skip_null_months_and_reset_each_year(spark):
         (D(2017, 3, 1), 3, 8, 8),
         (D(2018, 1, 1), 2, 2, 10),
     ]
+
+
+def test_growth_needs_the_previous_calendar_year(spark):
+    from martlane.operators.analytics import brand_year_growth
+
+    rows = [("f", i, b, "B", 1, "L", d, q) for i, (b, d, q) in enumerate(
+        [(1, D(2017, 5, 1), 10), (1, D(2018, 5, 1), 15), (1, D(2020, 5, 1), 3),
+         (2, D(2017, 1, 1), 0), (2, D(2018, 1, 1), 4), (3, D(2018, 1, 1), None), (3, D(2019, 1, 1), 2)])]
+    got = sorted(tuple(r) for r in brand_year_growth(spark.createDataFrame(rows, schemas.SALES)).collect())
+    assert got == [
+        (1, 2017, 10, None, None),
+        (1, 2018, 15, 10, 0.5),
+        (1, 2020, 3, None, None),
+        (2, 2017, 0, None, None),
+        (2, 2018, 4, 0, None),
+        (3, 2018, None, None, None),
+        (3, 2019, 2, None, None),
+    ]
