@@ -176,3 +176,22 @@ def test_growth_needs_the_previous_calendar_year(spark):
         (3, 2018, None, None, None),
         (3, 2019, 2, None, None),
     ]
+
+
+def test_quarantine_reports_the_first_rule_broken(spark):
+    from martlane.operators.quality import split_quarantine
+
+    ts = dt.datetime(2017, 2, 1)
+    rows = [
+        ("f", 1, None, "B", 1, "L", None, None, ts),
+        ("f", 2, 1, "B", 1, "L", None, -1, ts),
+        ("f", 3, 1, "B", 1, "L", D(2017, 1, 1), None, ts),
+        ("f", 4, 1, "B", 1, "L", D(2017, 1, 1), -3, ts),
+        ("f", 5, 1, "B", 1, "L", D(2017, 1, 1), 0, ts),
+        ("f", 5, 1, "B", 1, "L", D(2017, 1, 1), 0, ts),
+    ]
+    clean, bad = split_quarantine(spark.createDataFrame(rows, schemas.SALES_LOADED))
+    assert sorted((r["sheet_row"], r["reason"]) for r in bad.collect()) == [
+        (1, "null_id"), (2, "null_date"), (3, "null_qty"), (4, "negative_qty")
+    ]
+    assert [r["sheet_row"] for r in clean.collect()] == [5, 5]
