@@ -195,3 +195,13 @@ def test_quarantine_reports_the_first_rule_broken(spark):
         (1, "null_id"), (2, "null_date"), (3, "null_qty"), (4, "negative_qty")
     ]
     assert [r["sheet_row"] for r in clean.collect()] == [5, 5]
+
+
+def test_label_conflicts_compare_exactly(spark):
+    from martlane.operators.quality import label_conflicts
+
+    composed, decomposed = "LOÇÃO", "LOÇÃO"
+    rows = [("f", i, 1, "B", lid, label, D(2017, 1, 1), 1) for i, (lid, label) in enumerate(
+        [(1, composed), (1, composed), (1, decomposed), (2, "SOLAR"), (2, "SOLAR"), (3, "X"), (3, "X "), (4, None), (4, "Y")])]
+    got = sorted(tuple(r) for r in label_conflicts(spark.createDataFrame(rows, schemas.SALES), "line_id", "line").collect())
+    assert got == sorted([(1, composed, 2), (1, decomposed, 1), (3, "X", 1), (3, "X ", 1)])
