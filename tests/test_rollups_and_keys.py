@@ -200,7 +200,7 @@ def test_quarantine_reports_the_first_rule_broken(spark):
 def test_label_conflicts_compare_exactly(spark):
     from martlane.operators.quality import label_conflicts
 
-    composed, decomposed = "LOÇÃO", "LOÇÃO"
+    composed, decomposed = "LO\u00c7\u00c3O", "LOC\u0327A\u0303O"  # precomposed vs base letters + combining marks
     rows = [("f", i, 1, "B", lid, label, D(2017, 1, 1), 1) for i, (lid, label) in enumerate(
         [(1, composed), (1, composed), (1, decomposed), (2, "SOLAR"), (2, "SOLAR"), (3, "X"), (3, "X "), (4, None), (4, "Y")])]
     got = sorted(tuple(r) for r in label_conflicts(spark.createDataFrame(rows, schemas.SALES), "line_id", "line").collect())
