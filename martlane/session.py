@@ -115,3 +115,15 @@ def ship_package(spark: SparkSession, work_dir: str | None = None) -> str:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(out)
     return out
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_once(spark: SparkSession) -> None:
+    """:func:`ship_package`, once per application. Steps that run Python on
+    executors call it, so workers can import the package from any folder."""
+    app = spark.sparkContext.applicationId
+    if app not in _SHIPPED:
+        ship_package(spark)
+        _SHIPPED.add(app)
