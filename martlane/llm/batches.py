@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlane.session import ship_once
 
@@ -63,3 +64,15 @@ def repeat_by(counts: np.ndarray) -> np.ndarray:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def carried(docs: DataFrame, text: str) -> list:
+    """``row`` (all columns but the text) and ``text``, for a step that replaces
+    texts; whatever the other columns are called, they can't clash."""
+    others = [docs[f"`{c}`"] for c in docs.columns if c != text]
+    return [F.struct(*others).alias("row") if others else F.lit(None).cast("struct<none:int>").alias("row"), docs[text].alias("text")]
+
+
+def restored(df: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """The columns of ``docs`` from ``row`` and ``text``."""
+    return df.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
