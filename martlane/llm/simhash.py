@@ -187,6 +187,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str =
     )
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates: the one with
+    the smallest ``key``. Of rows equal in key and text one stays."""
+    found = near_duplicates(docs, key=key, text=text, **options)
+    kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept")).distinct()
+    whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), docs[key].alias("key"), F.xxhash64(text).alias("digest"))
+    return (
+        whole.join(kept, F.col("key").eqNullSafe(F.col("kept")), "left_semi")
+        .dropDuplicates(["key", "digest"])
+        .select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
+    )
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicates among all documents."""
     return near_duplicates(read_table(spark, folder, "documents"))
