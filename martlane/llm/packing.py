@@ -222,26 +222,26 @@ def pack_documents(
 
     placed = ranked.mapInArrow(place, f"key {kind}, digest long, " + ", ".join(f"{f} long" for f in fields))
 
-    # Only pieces cut inside a document's rest need its ids once more.
-    cut = placed.where("ids_crc32 is null")
+    # Only documents whose rest was cut need their ids once more.
+    cut = (
+        placed.where("ids_crc32 is null")
+        .groupBy("key", "digest")
+        .agg(F.collect_list(F.struct(*fields)).alias("pieces"))
+    )
 
     def check(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sums = [
-            zlib.crc32(ids[start : start + length])
-            for ids, start, length in zip(
-                ids_of(batch), batch.column("start").to_pylist(), batch.column("length").to_pylist(), strict=True
-            )
-        ]
-        named = {c: batch.column(c) for c in ("key", *fields)} | {"ids_crc32": pa.array(sums, pa.int64())}
-        return pa.RecordBatch.from_arrays(list(named.values()), list(named))
-
-    wanted = cut.select("key", "digest").distinct().alias("w")
-    source = texts.alias("t").join(
-        wanted, F.expr("t.digest = w.digest and t.key <=> w.key"), "left_semi"
-    ).dropDuplicates(["key", "digest"])
-    joined = cut.alias("c").join(source.alias("s"), F.expr("c.digest = s.digest and c.key <=> s.key")).select(
-        "c.key", *(f"c.{f}" for f in fields), "s.text"
-    )
+        rows, doc = [], []
+        for at, (ids, pieces) in enumerate(zip(ids_of(batch), batch.column("pieces").to_pylist(), strict=True)):
+            for piece in pieces:
+                piece["ids_crc32"] = zlib.crc32(ids[piece["start"] : piece["start"] + piece["length"]])
+                rows.append(piece)
+                doc.append(at)
+        columns = [pa.array([r[f] for r in rows], pa.int64()) for f in fields]
+        return pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(doc, pa.int64())), *columns], ["key", *fields])
+
+    same = F.expr("s.digest = c.digest and s.key <=> c.key")
+    source = texts.alias("s").join(cut.alias("c"), same).select("s.key", "s.digest", "s.text", "c.pieces")
+    joined = source.dropDuplicates(["key", "digest"]).drop("digest")
     checked = map_slices(joined, "text", check, f"key {kind}, " + ", ".join(f"{f} long" for f in fields))
     return placed.where("ids_crc32 is not null").drop("digest").unionByName(checked).withColumnRenamed("key", key)
 

@@ -8,6 +8,7 @@ every distinct piece is counted by another
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,8 @@ from martlane.llm.transducer import BpeTransducer, Vocabulary
 
 TOKENIZER = "byte_bpe_50k.json"
 CACHED_PIECES = 400_000
+#: Little-endian unsigned 32-bit packers by number of values.
+PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -75,7 +78,7 @@ class ByteTokenizer:
             ids = known.get(w)
             if ids is None:
                 found = [self.special[w]] if w in self.special else self.machine.encode(w)
-                ids = known[w] = np.array(found, "<u4").tobytes()
+                ids = known[w] = PACK[len(found)](*found) if len(found) < len(PACK) else np.array(found, "<u4").tobytes()
             rows.append(ids)
         out, at, order = [], 0, index.tolist()
         for n in per_text.tolist():

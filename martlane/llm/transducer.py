@@ -54,7 +54,7 @@ class Vocabulary:
 class BpeTransducer:
     """Counts or lists the tokens of single words (pieces that no merge crosses)."""
 
-    def __init__(self, vocabulary: Vocabulary, max_states: int = 400_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 300_000) -> None:
         self.vocab = vocabulary
         self.max_states = max_states
         # The prefix tree: node -> {byte: child}, and the token that ends at a node.
@@ -68,6 +68,7 @@ class BpeTransducer:
                     self.child.append({})
                     self.ends.append(NO_TOKEN)
             self.ends[node] = token
+        self.size = {token: len(text) for token, text in vocabulary.bytes.items()}
         self.right: dict[int, list[tuple[int, int]]] = {}
         self.left: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
@@ -163,9 +164,10 @@ class BpeTransducer:
         for byte in word:
             state, _, last = steps[state].get(byte) or self.step(state, byte)
             lasts.append(last)
-        out, end, size = [], len(word), self.vocab.bytes
+        out, end, size = [], len(word), self.size
         while end:
             token = lasts[end - 1]
             out.append(token)
-            end -= len(size[token])
-        return out[::-1]
+            end -= size[token]
+        out.reverse()
+        return out
