@@ -10,14 +10,12 @@ THEN INSERT``:
 * unmatched target rows stay; unmatched source rows are inserted, repeated
   keys each; nothing is deleted.
 
-Plan: both sides get a shuffle key made of the merge key and a bucket. The
-source is counted per shuffle key with a window and full-outer-joined to
-the target on the same shuffle key, so each side is hash-partitioned once
-and the join reuses the window's partitioning. Rows with a NULL key get a
-salted shuffle key, so many of them do not pile into one task; a key held
-by very many target rows is spread over buckets, its source row copied to
-each. The duplicate check is a ``raise_error`` inside a filter, so column
-pruning can never remove it.
+Plan: rows with a NULL key never match, so they bypass the join. The source
+is reduced to one row per key with its count, and the target left-joined to
+it, which lets adaptive execution split a key held by very many target rows.
+Source rows whose key the target lacks are added by an anti join. The
+duplicate check is a ``raise_error`` inside a filter, so column pruning can
+never remove it.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DUPLICATE_MATCH = "DUPLICATE_MERGE_MATCH"
@@ -52,40 +50,12 @@ def _key_text(cols: list[Column]) -> Column:
     return F.concat_ws(", ", *[F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols])
 
 
-# NULL-key rows never match; their shuffle key gets a salt in [0, NULL_SPREAD)
-# so that a large share of NULL keys is spread over many tasks.
-NULL_SPREAD = 1024
-
-
-def _join_key(cols: list[str]) -> Column:
-    """Shuffle key: the key columns, plus a salt that is 0 unless a key is NULL.
-
-    ``rand`` with a fixed seed gives the same value when a task is retried.
-    """
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    salt = F.when(any_null, (F.rand(17) * NULL_SPREAD).cast("int")).otherwise(F.lit(0))
-    return F.struct(*[F.col(c) for c in cols], salt.alias("_salt"))
-
-
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    keys: list[str],
-    update: list[str] | None = None,
-    hot_rows: int = 1_000_000,
-    hot_spread: int = 64,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: list[str], update: list[str] | None = None) -> DataFrame:
     """The target after merging ``source`` on ``keys`` (lazy; raises at write).
 
     ``update`` lists the columns replaced on a match; by default every
     non-key column. Source columns are bound by name and cast to the
     target's types; the output keeps the target's column order.
-
-    A key held by ``hot_rows`` or more target rows is hot: its target rows
-    are spread over ``hot_spread`` buckets and its (single) source row is
-    copied to each bucket, so one key does not pile into one task. The set
-    of hot keys has at most |target| / ``hot_rows`` entries, which bounds the
-    broadcast that tags them.
     """
     tcols = target.columns
     upd = [c for c in tcols if c not in keys] if update is None else list(update)
@@ -94,58 +64,27 @@ def upsert(
         raise ValueError(f"source lacks target columns {missing}")
     types = {f.name: f.dataType for f in target.schema.fields}
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in tcols])
-
     has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    hot = (
-        target.filter(has_key)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= hot_rows)
-        .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.lit(True).alias("_hot"))
-    )
-
-    def tagged(df: DataFrame, prefix: str) -> DataFrame:
-        cond = reduce(lambda a, b: a & b, [F.col(f"{prefix}{k}") == F.col(f"_h_{k}") for k in keys])
-        out = df.join(F.broadcast(hot), cond, "left").drop(*[f"_h_{k}" for k in keys])
-        return out.withColumn(f"_{prefix}hot", F.coalesce(F.col("_hot"), F.lit(False))).drop("_hot")
-
-    t = tagged(target.select(*[F.col(c).alias(f"t_{c}") for c in tcols], F.lit(True).alias("_t")), "t_")
-    s = tagged(src.select(*[F.col(c).alias(f"s_{c}") for c in tcols], F.lit(True).alias("_s")), "s_")
 
-    # Target rows of a hot key go to a random bucket; the key's source rows
-    # are copied to every bucket. Counting source rows per (key, bucket)
-    # after copying still counts them per key, and shares the join's shuffle.
-    t_bucket = F.when(F.col("_t_hot"), (F.rand(29) * hot_spread).cast("int")).otherwise(F.lit(0))
-    s_bucket = F.explode(
-        F.when(F.col("_s_hot"), F.sequence(F.lit(0), F.lit(hot_spread - 1))).otherwise(F.array(F.lit(0)))
+    # One row per source key; its values matter only where it is the only one.
+    by_key = (
+        src.filter(has_key)
+        .groupBy(*[F.col(k).alias(f"s_{k}") for k in keys])
+        .agg(F.count(F.lit(1)).alias("_s_n"), F.first(F.struct(*upd)).alias("_s"))
+    )
+    t = target.filter(has_key)
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"s_{k}") for k in keys])
+    message = F.concat(F.lit(f"{DUPLICATE_MATCH} key=["), _key_text([F.col(k) for k in keys]), F.lit("]"))
+    joined = t.join(by_key, same, "left").filter(
+        F.when(F.col("_s_n") > 1, F.raise_error(message)).otherwise(F.lit(True))
+    )
+    kept = joined.select(
+        *[F.when(F.col("_s_n").isNotNull(), F.col(f"_s.{c}")).otherwise(F.col(c)).alias(c) if c in upd else c for c in tcols]
     )
-    t = t.withColumn("_tjk", F.struct(_join_key([f"t_{k}" for k in keys]).alias("k"), t_bucket.alias("b")))
-    s = s.withColumn("_sb", s_bucket)
-    s = s.withColumn("_sjk", F.struct(_join_key([f"s_{k}" for k in keys]).alias("k"), F.col("_sb").alias("b")))
-    s = s.withColumn("_s_n", F.count(F.lit(1)).over(Window.partitionBy("_sjk")))
-
-    # The shuffle key alone is the equi-join key; equality on the keys
-    # themselves, kept as a residual condition, stops NULL keys from ever
-    # matching.
-    same = reduce(lambda a, b: a & b, [F.col(f"t_{k}") == F.col(f"s_{k}") for k in keys])
-    cond = (F.col("_tjk") == F.col("_sjk")) & F.coalesce(same, F.lit(False))
-    j = t.join(s, cond, "full")
-
-    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    message = F.concat(F.lit(f"{DUPLICATE_MATCH} key=["), _key_text([F.col(f"t_{k}") for k in keys]), F.lit("]"))
-    j = j.filter(F.when(matched & (F.col("_s_n") > 1), F.raise_error(message)).otherwise(F.lit(True)))
-    # A hot key's source copies that met no target row in their bucket are
-    # not inserts: the key is in the target by definition.
-    j = j.filter(F.col("_t").isNotNull() | ~F.coalesce(F.col("_s_hot"), F.lit(False)))
-
-    out = []
-    for c in tcols:
-        tc, sc = F.col(f"t_{c}"), F.col(f"s_{c}")
-        if c in upd:
-            out.append(F.when(F.col("_s").isNotNull(), sc).otherwise(tc).alias(c))
-        else:
-            out.append(F.when(F.col("_t").isNotNull(), tc).otherwise(sc).alias(c))
-    return j.select(*out)
+    known = t.select(*[F.col(k).alias(f"t_{k}") for k in keys])
+    absent = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"t_{k}") for k in keys])
+    added = src.filter(has_key).join(known, absent, "left_anti")
+    return kept.unionByName(added).unionByName(target.filter(~has_key)).unionByName(src.filter(~has_key))
 
 
 def conflicting_keys(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

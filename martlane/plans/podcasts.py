@@ -23,6 +23,7 @@ from martlane.functions.text import COMPANY_PHRASE, contains_folded, contains_ph
 from martlane.operators.analytics import DISTINCT_RSD, QUANTILE_ACCURACY
 from martlane.operators.transforms import filter_like, flatten_structs, select_columns, union_by_name
 from martlane.plans.marts import merge_into_table
+from martlane.reports import store_report
 from martlane.session import new_run_dir
 from martlane.sources import api, read_input
 from martlane.sources.csvfiles import read_csv, write_csv
@@ -92,18 +93,15 @@ def filter_title(episodes: DataFrame, phrase: str = COMPANY_PHRASE) -> DataFrame
 
 
 def _report_chains(pages: DataFrame, requests: DataFrame) -> None:
-    n = api.chain_anomalies(pages, requests).count()
-    if n:
-        log.warning("%d episode request chain(s) hit an error page or looped back", n)
+    """Store the episode requests whose chain hit an error page or looped back."""
+    store_report(api.chain_anomalies(pages, requests), "episode_chain_anomalies")
 
 
 # -- scans ------------------------------------------------------------------
 def api_search_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each search request's first successful first-page response."""
     pages, requests = _recorded(spark, folder)
-    missing = api.searches_without_first_page(pages, requests).count()
-    if missing:
-        log.warning("%d search request(s) have no successful first page", missing)
+    store_report(api.searches_without_first_page(pages, requests), "searches_without_first_page")
     return api.search_first_pages(pages, requests).select("request_id", "page_no", "url", "body")
 
 
@@ -112,8 +110,7 @@ def api_paged_scan(spark: SparkSession, folder: str) -> DataFrame:
     pages, requests = _recorded(spark, folder)
     chains = api.follow_chains(spark, api.episode_links(pages, requests))
     endings = api.chain_endings(chains, requests).filter(F.col("ended").isin("loop", "break"))
-    for r in endings.limit(100).collect():
-        log.warning("request %s chain ended in a %s at %s", r["request_id"], r["ended"], r["stop_url"])
+    store_report(endings, "unfinished_chains")
     return chains.select("request_id", "hop", "url", "page_id", "item_count")
 
 
@@ -195,9 +192,7 @@ def episode_field_violations(spark: SparkSession, folder: str) -> DataFrame:
 # -- snapshots ------------------------------------------------------------------
 def write_shows(store: TableStore, pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Replace the shows table with one row per show record returned."""
-    errors = api.error_pages(pages, requests).filter(F.col("kind") == api.SEARCH).count()
-    if errors:
-        log.warning("%d search response(s) were errors and add no rows", errors)
+    store_report(api.error_pages(pages, requests).filter(F.col("kind") == api.SEARCH), "search_error_pages")
     return store.overwrite(show_records(pages, requests).select(*schemas.SHOW_COLUMNS), DB, "shows", schemas.SHOWS)
 
 
@@ -207,6 +202,7 @@ def write_episodes(store: TableStore, pages: DataFrame, requests: DataFrame) ->
     Records are parsed once and written to a staging table, from which both
     the snapshot and the quarantine are written.
     """
+    _report_chains(pages, requests)
     records = episode_records(pages, requests)
     staged = store.overwrite(records, DB, "episode_records_staging")
     store.overwrite(quarantine_of(staged), DB, "episodes_quarantine")
@@ -222,7 +218,6 @@ def shows_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def episodes_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the episodes table from the recorded episode-page chains."""
     pages, requests = _recorded(spark, folder)
-    _report_chains(pages, requests)
     store = TableStore(spark, new_run_dir(spark, "podcasts"))
     return write_episodes(store, pages, requests)
 

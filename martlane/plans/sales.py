@@ -221,7 +221,9 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, root)
     years = [r[0] for r in facts.select(utc_year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
-        store.append(facts.filter(utc_year("loaded_at") == y), "processing", "sales")
+        # A plain range on the column itself reaches the Parquet scan.
+        start, end = (F.lit(dt.datetime(n, 1, 1, tzinfo=dt.timezone.utc)) for n in (y, y + 1))
+        store.append(facts.filter((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), "processing", "sales")
     fresh = spark.newSession()
     return TableStore(fresh, root).open("processing", "sales")
 
@@ -250,8 +252,8 @@ def refresh_touched_months(store: TableStore, db: str, facts: DataFrame, since:
     """Refresh the stored monthly mart from rows loaded at or after ``since``.
 
     Only new rows are read to find the months they touch (the loaded_at
-    filter reaches the Parquet scan); just those months are recomputed over
-    all rows and merged in, qty replaced on an id match. The NULL-date group
+    filter reaches the Parquet scan); just those months' totals
+    over all rows are merged in, qty replaced on an id match. The NULL-date group
     never matches, so when new rows lack dates it gains a second row with
     the all-rows total. The new high-water mark of loaded_at is stored
     beside the mart.
@@ -262,9 +264,10 @@ def refresh_touched_months(store: TableStore, db: str, facts: DataFrame, since:
     touched = new_rows.select(
         sale_year("sale_date").alias("sale_year"), sale_month("sale_date").alias("sale_month")
     ).distinct()
-    parts = facts.withColumn("sale_year", sale_year("sale_date")).withColumn("sale_month", sale_month("sale_date"))
-    cond = parts["sale_year"].eqNullSafe(touched["sale_year"]) & parts["sale_month"].eqNullSafe(touched["sale_month"])
-    recomputed = rollup(parts.join(touched, cond, "left_semi"), "by_month")
+    # Totals first: what is joined is a row per month, not the fact rows.
+    months = rollup(facts, "by_month")
+    cond = months["sale_year"].eqNullSafe(touched["sale_year"]) & months["sale_month"].eqNullSafe(touched["sale_month"])
+    recomputed = months.join(touched, cond, "left_semi")
     merge_into_table(store, db, table, schema, recomputed, ["id"], ["qty"])
     mark = new_rows.agg(F.max("loaded_at").alias("high_water_mark"))
     store.overwrite(mark, db, "sales_by_month_watermark")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlane.functions import jsonfields as J
-from martlane.session import shared_root
+from martlane.session import shared_root, ship_once
 
 OK = 200
 SEARCH = "search"
@@ -95,6 +95,7 @@ def fetch_pages(
                     page_no += 1
                 yield pd.DataFrame(out, columns=[f.name for f in PAGES.fields])
 
+    ship_once(src.sparkSession)
     return src.mapInPandas(run, PAGES)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martlane.schemas import SALES_HEADERS
+from martlane.session import ship_once
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -255,6 +256,7 @@ def sheet_rows(listing: DataFrame) -> DataFrame:
     error. A workbook that cannot be decoded yields one row with ``error``
     set and no cells; check it with :func:`decode_failures`.
     """
+    ship_once(listing.sparkSession)
     return listing.select("path", "content").mapInPandas(_decode_batches, SHEET_ROWS)
 
 
@@ -340,6 +342,7 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def inventory(listing: DataFrame) -> DataFrame:
     """Per workbook: status (ok, empty, corrupt), sheets, data rows, date system, headers."""
+    ship_once(listing.sparkSession)
     return listing.select("path", "length", "content").mapInPandas(_inventory_batches, INVENTORY)
 
 

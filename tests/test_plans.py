@@ -28,16 +28,15 @@ def test_rollup_is_two_step_aggregate_with_pruned_scan(spark, scratch):
     assert "ReadSchema: struct<sale_date:date,qty:bigint>" in plan
 
 
-def test_merge_shuffles_each_side_once(spark, scratch):
+def test_merge_joins_the_target_to_one_row_per_source_key(spark, scratch):
     facts = _facts(spark, scratch)
     target = spark.createDataFrame([], schemas.SALES_BY_BRAND_MONTH)
     plan = _plan(upsert(target, rollup(facts, "by_brand_month"), ["id"], ["qty"]))
     assert not any(n in plan for n in PYTHON_NODES)
-    assert "SortMergeJoin" in plan and "FullOuter" in plan
-    # each side is hash-partitioned once on its join key; the source's
-    # duplicate count (a window) shares that partitioning with the join
-    assert plan.count("hashpartitioning(_tjk") == 1
-    assert plan.count("hashpartitioning(_sjk") == 1
+    # a left join can be split where one key holds very many target rows; a
+    # full outer join, a window or a random salt could not
+    assert "LeftOuter" in plan and "LeftAnti" in plan
+    assert not any(n in plan for n in ("FullOuter", "Window", "rand(", "CartesianProduct", "BroadcastNestedLoop"))
 
 
 def test_phrase_filter_reaches_the_scan(spark, scratch):

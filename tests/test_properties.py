@@ -67,13 +67,13 @@ row = st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.sampled_from(["a", "
 
 
 @settings(max_examples=16, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(target=st.lists(row, max_size=8), source=st.lists(row, max_size=6), hot_rows=st.sampled_from([2, 1_000_000]))
-def test_upsert_equals_merge_by_hand(spark, target, source, hot_rows):
+@given(target=st.lists(row, max_size=8), source=st.lists(row, max_size=6))
+def test_upsert_equals_merge_by_hand(spark, target, source):
     from martlane.operators.upsert import as_duplicate_match, upsert
 
     schema = "id bigint, label string, qty bigint"
     t, s = spark.createDataFrame(target, schema), spark.createDataFrame(source, schema)
-    merged = upsert(t, s, ["id"], ["qty"], hot_rows=hot_rows, hot_spread=3)
+    merged = upsert(t, s, ["id"], ["qty"])
     want = _merge_by_hand(target, source)
     if want is None:
         try:

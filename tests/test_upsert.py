@@ -84,12 +84,12 @@ def test_conflicting_keys(spark):
     assert [tuple(r) for r in conflicting_keys(t, s, ["id"]).collect()] == [(1, 2, 2)]
 
 
-def test_hot_target_key_is_spread_and_updated(spark):
+def test_hot_target_key_is_updated_in_every_row(spark):
     target = [(7, f"t{i}", 1) for i in range(40)] + [(8, "x", 1), (None, "n", 1)]
     source = [(7, "new", 70), (9, "ins", 9)]
     t = spark.createDataFrame(target, SCHEMA)
     s = spark.createDataFrame(source, SCHEMA)
-    out = sorted(map(tuple, upsert(t, s, ["id"], ["qty"], hot_rows=10, hot_spread=8).collect()), key=str)
+    out = sorted(map(tuple, upsert(t, s, ["id"], ["qty"]).collect()), key=str)
     want = sorted([(7, f"t{i}", 70) for i in range(40)] + [(8, "x", 1), (None, "n", 1), (9, "ins", 9)], key=str)
     assert out == want
 
@@ -98,5 +98,5 @@ def test_hot_target_key_with_duplicate_source_rows_fails(spark):
     t = spark.createDataFrame([(7, f"t{i}", 1) for i in range(20)], SCHEMA)
     s = spark.createDataFrame([(7, "a", 1), (7, "b", 2)], SCHEMA)
     with pytest.raises(Exception) as info:
-        upsert(t, s, ["id"], ["qty"], hot_rows=5, hot_spread=4).collect()
+        upsert(t, s, ["id"], ["qty"]).collect()
     assert as_duplicate_match(info.value).key == "7"
