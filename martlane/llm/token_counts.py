@@ -21,7 +21,7 @@ from martlane.llm.pieces import PieceSplitter, byte_letters, load
 from martlane.llm.transducer import BpeTransducer, Vocabulary
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 #: Little-endian unsigned 32-bit packers by number of values.
 PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
 

@@ -54,7 +54,7 @@ class Vocabulary:
 class BpeTransducer:
     """Counts or lists the tokens of single words (pieces that no merge crosses)."""
 
-    def __init__(self, vocabulary: Vocabulary, max_states: int = 300_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_states: int = 150_000) -> None:
         self.vocab = vocabulary
         self.max_states = max_states
         # The prefix tree: node -> {byte: child}, and the token that ends at a node.
@@ -145,7 +145,7 @@ class BpeTransducer:
     def _room(self) -> None:
         if len(self.states) > self.max_states:
             self._clear()
-        if len(self.fits) > 4 * self.max_states:
+        if len(self.fits) > 2 * self.max_states:
             self.fits.clear()
 
     def count(self, word: bytes) -> int:
