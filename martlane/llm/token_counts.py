@@ -2,14 +2,15 @@
 
 A text is cut into pieces by one transducer (:mod:`martlane.llm.pieces`) and
 every distinct piece is counted by another
-(:mod:`martlane.llm.transducer`), so no token is ever materialised.
+(:mod:`martlane.llm.transducer`), so no token is ever materialised. Where the
+ids themselves are wanted, the ``tokenizers`` library encodes each distinct
+piece once.
 """
 
 from __future__ import annotations
 
 import os
-import struct
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,7 @@ from martlane.llm.pieces import PieceSplitter, byte_letters, load
 from martlane.llm.transducer import BpeTransducer, Vocabulary
 
 TOKENIZER = "byte_bpe_50k.json"
-CACHED_PIECES = 250_000
-#: Little-endian unsigned 32-bit packers by number of values.
-PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
+CACHED_PIECES = 400_000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -39,19 +38,23 @@ class ByteTokenizer:
     """
 
     def __init__(self, text: str) -> None:
-        tokenizer, vocab, merges = load(text)
-        self.splitter = PieceSplitter(tokenizer, leading_space=True, digit_runs=True)
-        letters = byte_letters()
-        special = self.splitter.special
-        self.machine = BpeTransducer(
+        # A task has one core; the library would start a thread for each.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.library, self.vocab, self.merges = load(text)
+        self.splitter = PieceSplitter(self.library, leading_space=True, digit_runs=True)
+        self.special = {t.encode() for t in self.splitter.special}
+        self.counts: dict[bytes, int] = {}
+        self.ids: dict[bytes, bytes] = {}
+
+    @cached_property
+    def machine(self) -> BpeTransducer:
+        letters, vocab = byte_letters(), self.vocab
+        return BpeTransducer(
             Vocabulary(
-                {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in special},
-                [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges],
+                {i: bytes(letters[c] for c in t) for t, i in vocab.items() if t not in self.splitter.special},
+                [(vocab[a], vocab[b], vocab[a + b]) for a, b in self.merges],
             )
         )
-        self.special = {t.encode(): i for t, i in special.items()}
-        self.counts: dict[bytes, int] = {}
-        self.ids: dict[bytes, bytes] = {}
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text."""
@@ -73,18 +76,19 @@ class ByteTokenizer:
         pieces, index, per_text = self.splitter.split(texts)
         if len(self.ids) > CACHED_PIECES:
             self.ids.clear()
-        known, rows = self.ids, []
-        for w in pieces.to_pylist():
-            ids = known.get(w)
-            if ids is None:
-                found = [self.special[w]] if w in self.special else self.machine.encode(w)
-                ids = known[w] = PACK[len(found)](*found) if len(found) < len(PACK) else np.array(found, "<u4").tobytes()
-            rows.append(ids)
-        out, at, order = [], 0, index.tolist()
-        for n in per_text.tolist():
-            out.append(np.frombuffer(b"".join([rows[i] for i in order[at : at + n]]), "<u4"))
-            at += n
-        return out
+        known, words = self.ids, pieces.to_pylist()
+        new = [w for w in words if w not in known]
+        encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        for w, x in zip(new, encoded, strict=True):
+            known[w] = np.array(x.ids, "<u4").tobytes()
+        # The distinct pieces' ids lie end to end; each text gathers its own.
+        found = [known[w] for w in words]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, size = (np.cumsum(size) - size)[index], size[index]
+        stop = np.cumsum(size)
+        gathered = ids[np.repeat(first - stop + size, size) + np.arange(size.sum())]
+        return np.split(gathered, np.concatenate([[0], stop])[np.cumsum(per_text)[:-1]])
 
 
 @lru_cache(maxsize=1)

@@ -52,7 +52,7 @@ class Vocabulary:
 
 
 class BpeTransducer:
-    """Counts or lists the tokens of single words (pieces that no merge crosses)."""
+    """Counts the tokens of single words (pieces that no merge crosses)."""
 
     def __init__(self, vocabulary: Vocabulary, max_states: int = 150_000) -> None:
         self.vocab = vocabulary
@@ -68,7 +68,6 @@ class BpeTransducer:
                     self.child.append({})
                     self.ends.append(NO_TOKEN)
             self.ends[node] = token
-        self.size = {token: len(text) for token, text in vocabulary.bytes.items()}
         self.right: dict[int, list[tuple[int, int]]] = {}
         self.left: dict[int, list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
@@ -78,7 +77,7 @@ class BpeTransducer:
         start = ((0, NO_TOKEN, 0),)
         self.ids = {start: 0}
         self.states = [start]
-        self.steps: list[dict[int, tuple[int, int, int]]] = [{}]
+        self.steps: list[dict[int, tuple[int, int]]] = [{}]
 
     def neighbours(self, a: int, b: int) -> bool:
         """Whether ``a`` followed by ``b`` is the encoding of their joined text.
@@ -121,8 +120,8 @@ class BpeTransducer:
                     return True
         return False
 
-    def step(self, state: int, byte: int) -> tuple[int, int, int]:
-        """Build one transition: (next state, tokens emitted, last token)."""
+    def step(self, state: int, byte: int) -> tuple[int, int]:
+        """Build one transition: (next state, tokens emitted)."""
         matches, last, count, child, ends = [], NO_TOKEN, 0, self.child, self.ends
         for node, before, tokens in self.states[state]:
             node = child[node].get(byte)
@@ -139,7 +138,7 @@ class BpeTransducer:
             to = self.ids[key] = len(self.states)
             self.states.append(key)
             self.steps.append({})
-        found = self.steps[state][byte] = (to, count, last)
+        found = self.steps[state][byte] = (to, count)
         return found
 
     def _room(self) -> None:
@@ -153,21 +152,6 @@ class BpeTransducer:
         self._room()
         steps, state, total = self.steps, 0, 0
         for byte in word:
-            state, emitted, _ = steps[state].get(byte) or self.step(state, byte)
+            state, emitted = steps[state].get(byte) or self.step(state, byte)
             total += emitted
         return total
-
-    def encode(self, word: bytes) -> list[int]:
-        """The token ids of one word, read off backwards from the last tokens."""
-        self._room()
-        steps, state, lasts = self.steps, 0, []
-        for byte in word:
-            state, _, last = steps[state].get(byte) or self.step(state, byte)
-            lasts.append(last)
-        out, end, size = [], len(word), self.size
-        while end:
-            token = lasts[end - 1]
-            out.append(token)
-            end -= size[token]
-        out.reverse()
-        return out
