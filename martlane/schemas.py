@@ -62,6 +62,9 @@ EPISODES = _struct(
 EPISODE_COLUMNS = [f.name for f in EPISODES.fields]
 SHOW_COLUMNS = [f.name for f in SHOWS.fields]
 
+# Files that loads started on and committed.
+LOAD_LOG = _struct("source_file string, committed boolean, logged_at timestamp")
+
 # Workbook header of each fact column.
 SALES_HEADERS = {
     "brand_id": "ID_MARCA",

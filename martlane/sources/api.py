@@ -64,36 +64,41 @@ def fetch_pages(
     in a column. 429 and 5xx responses are retried with backoff; each
     response, retried ones included, is one output row. A chain follows
     ``next_field`` until it is null or empty, a URL repeats, a non-200
-    response ends it, or ``max_pages`` pages were read (1 for a search).
-    The partition count caps the number of chains fetched at once.
+    response ends it, or ``max_pages`` pages were read (1 for a search). A
+    200 response that is not a JSON object fails the job, since the rest of
+    its chain would be lost. Requests are spread over ``partitions`` tasks
+    (by default as many as the cluster runs at once), which caps the number
+    of chains fetched at once; a task holds one response at a time.
     Persist or write the result before reusing it, or every action fetches
     again.
     """
-    src = requests.select("request_id", "url")
-    if partitions:
-        src = src.repartition(partitions)
+    tasks = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    src = requests.select("request_id", "url").repartition(tasks, "request_id")
+    columns = PAGES.fieldNames()
+
+    def next_url(url: str, body: str) -> str | None:
+        try:
+            return json.loads(body).get(next_field)
+        except (TypeError, ValueError, AttributeError) as exc:
+            raise ValueError(f"the response of {url} is not a JSON object") from exc
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for rid, first in zip(pdf["request_id"], pdf["url"]):
-                out, seen, url, page_no = [], set(), first, 0
+                seen, url, page_no = set(), first, 0
                 while url and url not in seen and (max_pages is None or page_no < max_pages):
                     seen.add(url)
                     for attempt in range(retries + 1):
                         status, body = fetch(url, headers() if headers else {})
-                        out.append((rid, page_no, url, status, pd.Timestamp.now(tz="UTC"), body))
+                        yield pd.DataFrame([(rid, page_no, url, status, pd.Timestamp.now(tz="UTC"), body)], columns=columns)
                         if status == 429 or status >= 500:
                             time.sleep(backoff_seconds * (2**attempt))
                             continue
                         break
                     if status != OK or next_field is None:
                         break
-                    try:
-                        url = json.loads(body).get(next_field)
-                    except (ValueError, AttributeError):
-                        break
+                    url = next_url(url, body)
                     page_no += 1
-                yield pd.DataFrame(out, columns=[f.name for f in PAGES.fields])
 
     ship_once(src.sparkSession)
     return src.mapInPandas(run, PAGES)
@@ -160,9 +165,11 @@ def episode_links(pages: DataFrame, requests: DataFrame) -> DataFrame:
     shuffle that picks each URL's earliest response, so that shuffle moves
     a few narrow columns instead of whole bodies.
     """
-    eps = requests_of(requests, EPISODES).select("request_id")
-    ok = pages.filter(F.col("status") == OK).join(eps, "request_id", "left_semi")
-    return _earliest_per(response_links(ok), ["request_id", "url"])
+    # An inner join stays above the step that reads the bodies; a semi join
+    # would be pushed below it and shuffle them.
+    eps = requests_of(requests, EPISODES).select("request_id").distinct()
+    links = response_links(pages.filter(F.col("status") == OK)).join(eps, "request_id")
+    return _earliest_per(links, ["request_id", "url"])
 
 
 def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -170,65 +177,36 @@ def follow_chains(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     Hop 0 is the response for page_no 0 (the earliest such, ties by smaller
     page_id); each hop follows ``next_url`` to that URL's response in the
-    same request. The walk is a recursive query: each iteration is one
-    distributed join of the current frontier (one row per live chain) with
-    the link table. A chain stops when the link is null or empty, the URL
-    was already visited (a loop) or has no response (a break). Loops are
-    detected without carrying visited sets: a chain can visit at most as
-    many distinct URLs as its request has responses, so iterations are
-    bounded by that count and every repeated hop is dropped afterwards.
+    same request. A chain stops when the link is null or empty, the URL was
+    already visited (a loop) or has no response (a break).
+
+    All chains are walked at once by doubling: each round joins the responses
+    visited so far with jumps as long as the stretch they cover, then doubles
+    the jumps. A chain of n pages takes about log2(n) rounds, also when it
+    loops, since a round that finds no new URL is the last. Only URLs and hop
+    numbers are shuffled, and each round's tables are checkpointed.
 
     Columns: request_id, hop, url, page_id, item_count, next_url,
     declared_total.
     """
-    # The link table is narrow (no bodies) and read by every iteration, so it
-    # is persisted once, hash-partitioned on the join key: each iteration
-    # then shuffles only the frontier, never the link table.
-    links = links.persist()
-    n = links.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
-    l2 = links.join(n, "request_id").repartition("request_id", "url").persist()
-    starts = _earliest_per(l2.filter(F.col("page_no") == 0), ["request_id"])
-    stats = l2.agg(F.max("n").alias("max_n"), F.count(F.lit(1)).alias("rows")).collect()[0]
-    max_n, rows = int(stats["max_n"] or 0), int(stats["rows"] or 0)
-    suffix = id(links)
-    l2.createOrReplaceTempView(f"_chain_links_{suffix}")
-    starts.createOrReplaceTempView(f"_chain_starts_{suffix}")
-    prev_levels = spark.conf.get("spark.sql.cteRecursionLevelLimit")
-    prev_rows = spark.conf.get("spark.sql.cteRecursionRowLimit")
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max(100, max_n + 2)))
-    spark.conf.set("spark.sql.cteRecursionRowLimit", str(max(1_000_000, 2 * rows + 10)))
-    try:
-        walked = spark.sql(
-            f"""
-            WITH RECURSIVE chain (request_id, hop, url, page_id, item_count, next_url, declared_total, n) AS (
-              SELECT request_id, CAST(0 AS BIGINT), url, page_id, item_count, next_url, declared_total, n
-              FROM _chain_starts_{suffix}
-              UNION ALL
-              SELECT c.request_id, c.hop + 1, l.url, l.page_id, l.item_count, l.next_url, c.declared_total, c.n
-              FROM chain c JOIN _chain_links_{suffix} l
-                ON l.request_id = c.request_id AND l.url = c.next_url
-              WHERE c.hop + 1 <= c.n AND c.next_url IS NOT NULL AND c.next_url <> ''
-            )
-            SELECT * FROM chain
-            """
-        )
-        first_visit = F.min("hop").over(Window.partitionBy("request_id", "url"))
-        out = (
-            walked.withColumn("_first", first_visit)
-            .filter(F.col("hop") == F.col("_first"))
-            .select("request_id", "hop", "url", "page_id", "item_count", "next_url", "declared_total")
-        )
-        # Materialise while the recursion limits are raised; the reliable
-        # checkpoint also cuts the recursive lineage for later joins.
-        shared_root(spark)
-        return out.checkpoint(eager=True)
-    finally:
-        spark.catalog.dropTempView(f"_chain_links_{suffix}")
-        spark.catalog.dropTempView(f"_chain_starts_{suffix}")
-        l2.unpersist()
-        links.unpersist()
-        spark.conf.set("spark.sql.cteRecursionLevelLimit", prev_levels)
-        spark.conf.set("spark.sql.cteRecursionRowLimit", prev_rows)
+    shared_root(spark)
+    links = links.checkpoint()
+    here, there = ["request_id", "url"], ["request_id", "to"]
+    answered = links.select("request_id", F.col("url").alias("to"))
+    jumps = links.where("next_url <> ''").select(*here, F.col("next_url").alias("to")).join(answered, there, "left_semi")
+    starts = _earliest_per(links.where("page_no = 0 and request_id is not null"), ["request_id"])
+    visited = starts.select(*here, F.lit(0).cast("bigint").alias("hop")).checkpoint()
+    reach, known, found = 1, -1, visited.count()
+    while found > known:
+        further = visited.join(jumps, here).select("request_id", F.col("to").alias("url"), (F.col("hop") + reach).alias("hop"))
+        visited = visited.unionByName(further).groupBy(*here).agg(F.min("hop").alias("hop")).checkpoint()
+        onward = jumps.select("request_id", F.col("url").alias("to"), F.col("to").alias("end"))
+        jumps = jumps.join(onward, there).select(*here, F.col("end").alias("to")).checkpoint()
+        reach, known, found = 2 * reach, found, visited.count()
+    same = (F.col("v.request_id") == F.col("l.request_id")) & F.col("v.url").eqNullSafe(F.col("l.url"))
+    return visited.alias("v").join(links.alias("l"), same).select(
+        "l.request_id", "v.hop", "l.url", "l.page_id", "l.item_count", "l.next_url", "l.declared_total"
+    )
 
 
 def chain_endings(chains: DataFrame, requests: DataFrame) -> DataFrame:
@@ -341,25 +319,8 @@ def episode_values(item_rows: DataFrame) -> DataFrame:
     duration_ms NULL or a JSON integer, and explicit NULL or a JSON boolean.
     reason names the first field that does not fit.
     """
-    it = F.col("item")
-    reason = (
-        F.when(~J.date_fits(it, "release_date"), F.lit("release_date"))
-        .when(~J.integer_fits(it, "duration_ms"), F.lit("duration_ms"))
-        .when(~J.boolean_fits(it, "explicit"), F.lit("explicit"))
-    )
     keep = [c for c in item_rows.columns if c != "item"]
-    return item_rows.select(
-        *keep,
-        J.text_field(it, "id").alias("id"),
-        J.text_field(it, "name").alias("name"),
-        J.text_field(it, "description").alias("description"),
-        J.date_field(it, "release_date").alias("release_date"),
-        J.integer_field(it, "duration_ms").alias("duration_ms"),
-        J.text_field(it, "language").alias("language"),
-        J.boolean_field(it, "explicit").alias("explicit"),
-        J.text_field(it, "type").alias("type"),
-        reason.alias("reason"),
-    )
+    return item_rows.select(*keep, _typed_item(F.col("item")).alias("_typed")).select(*keep, "_typed.*")
 
 
 def _typed_item(it: Column) -> Column:
@@ -382,6 +343,21 @@ def _typed_item(it: Column) -> Column:
     )
 
 
+def _reduced(pages: DataFrame, meta: list[str], step: Callable[..., Column]) -> DataFrame:
+    """Successful responses with ``step`` of each item in place of the body.
+
+    ``_items`` is NULL for a body without an items array, as searches have.
+    """
+    found = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>")
+    return pages.filter(F.col("status") == OK).select(*meta, F.transform(found, step).alias("_items"))
+
+
+def _present(column: str) -> Column:
+    """The array, or an error that names the page when there is none."""
+    msg = F.concat(F.lit("response has no $.items array: page "), F.col("page_id").cast("string"))
+    return F.when(F.col(column).isNull(), F.raise_error(msg)).otherwise(F.col(column))
+
+
 def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Typed episode records of each request's chosen responses.
 
@@ -393,16 +369,11 @@ def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     pos, the eight episode columns and reason.
     """
     eps = requests_of(requests, EPISODES).select("request_id", "show_id")
-    ok = pages.filter(F.col("status") == OK).join(eps, "request_id")
-    meta = ["request_id", "show_id", "url", "page_no", "page_id", "fetched_at"]
-    parsed = ok.select(*meta, F.try_variant_get(F.parse_json("body"), "$.items", "array<variant>").alias("_items"))
-    msg = F.concat(F.lit("response has no $.items array: page "), F.col("page_id").cast("string"))
-    checked = F.when(F.col("_items").isNull(), F.raise_error(msg)).otherwise(F.col("_items"))
-    compact = parsed.select(*meta, F.transform(checked, _typed_item).alias("_recs"))
-    chosen = _earliest_per(compact, ["request_id", "url"])
+    compact = _reduced(pages, ["request_id", "url", "page_no", "page_id", "fetched_at"], _typed_item)
+    chosen = _earliest_per(compact.join(eps, "request_id"), ["request_id", "url"])
     out = chosen.select(
         "request_id", "show_id", "url", "page_no", "page_id", "fetched_at",
-        F.posexplode("_recs").alias("pos", "r"),
+        F.posexplode(_present("_items")).alias("pos", "r"),
     )
     return out.select(
         "request_id", "show_id", "url", "page_no", "page_id", "fetched_at",
@@ -442,34 +413,15 @@ def episode_field_violations(pages: DataFrame, requests: DataFrame) -> DataFrame
     earliest response, so that shuffle carries only them. Columns: page_id,
     pos, id, field, raw (the field's JSON text).
     """
-    eps = requests_of(requests, EPISODES).select("request_id")
-    ok = pages.filter(F.col("status") == OK).join(eps, "request_id", "left_semi")
-    meta = ["request_id", "url", "page_id", "fetched_at"]
-    parsed = ok.select(*meta, F.try_variant_get(F.parse_json("body"), "$.items", "array<variant>").alias("_items"))
-    msg = F.concat(F.lit("response has no $.items array: page "), F.col("page_id").cast("string"))
-    checked = F.when(F.col("_items").isNull(), F.raise_error(msg)).otherwise(F.col("_items"))
-    bad = F.flatten(F.transform(checked, lambda it, i: _violations_of(it, i)))
-    chosen = _earliest_per(parsed.select(*meta, bad.alias("_bad")), ["request_id", "url"])
-    return chosen.select("page_id", F.explode("_bad").alias("v")).select(
+    eps = requests_of(requests, EPISODES).select("request_id").distinct()
+    compact = _reduced(pages, ["request_id", "url", "page_id", "fetched_at"], lambda it, i: _violations_of(it, i))
+    chosen = _earliest_per(compact.join(eps, "request_id"), ["request_id", "url"])
+    return chosen.select("page_id", F.explode(F.flatten(_present("_items"))).alias("v")).select(
         "page_id", "v.pos", "v.id", "v.field", "v.raw"
     )
 
 
 def field_violations(item_rows: DataFrame) -> DataFrame:
     """One row per field of each item that does not fit its declared type."""
-    it = F.col("item")
-    checks = [
-        ("release_date", J.date_fits(it, "release_date")),
-        ("duration_ms", J.integer_fits(it, "duration_ms")),
-        ("explicit", J.boolean_fits(it, "explicit")),
-    ]
-    bad = F.array(
-        *[
-            F.when(~ok, F.struct(F.lit(name).alias("field"), J.raw_json(it, name).alias("raw")))
-            for name, ok in checks
-        ]
-    )
-    return (
-        item_rows.select("page_id", "pos", J.text_field(it, "id").alias("id"), F.explode(F.filter(bad, lambda x: x.isNotNull())).alias("v"))
-        .select("page_id", "pos", "id", F.col("v.field").alias("field"), F.col("v.raw").alias("raw"))
-    )
+    bad = _violations_of(F.col("item"), F.col("pos"))
+    return item_rows.select("page_id", F.explode(bad).alias("v")).select("page_id", "v.pos", "v.id", "v.field", "v.raw")

@@ -34,9 +34,13 @@ def _month_date() -> Column:
 def _replace_groups(store: TableStore, db: str, table: str, schema, changed: DataFrame, keys: list[str]) -> None:
     """Replace the stored rows of the changed groups (NULL keys compare equal)."""
     target = store.ensure(db, table, schema)
-    cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(changed[k]) for k in keys])
-    kept = target.join(changed.select(*keys), cond, "left_anti")
-    store.overwrite(kept.unionByName(changed.select(*target.columns)), db, table, schema)
+    changed = changed.persist()  # read twice: what to drop and what to add
+    try:
+        cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(changed[k]) for k in keys])
+        kept = target.join(changed.select(*keys), cond, "left_anti")
+        store.overwrite(kept.unionByName(changed.select(*target.columns)), db, table, schema)
+    finally:
+        changed.unpersist()
 
 
 def _month_rows(changed: DataFrame) -> DataFrame:

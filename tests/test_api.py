@@ -75,6 +75,17 @@ def test_chains_end_loop_break_none(spark, recorded):
     assert ends == {1: ("end", None, 2, 3, 3), 2: ("loop", "b0", 2, 2, 2), 3: ("break", "c1", 1, 1, 9), 4: ("none", None, 0, 0, None)}
 
 
+def test_long_chains_and_early_loops(spark):
+    # Request 1 has 70 pages in a row; of request 2's 70 pages the third links back to the second.
+    rows = [(r * 100 + k, r, k, f"u{k}", "u1" if r == 2 and k == 2 else f"u{k + 1}", T0, 1, 70) for r in (1, 2) for k in range(70)]
+    links = spark.createDataFrame(
+        rows,
+        "page_id bigint, request_id bigint, page_no bigint, url string, next_url string, fetched_at timestamp, item_count bigint, declared_total bigint",
+    )
+    hops = sorted((r["request_id"], r["hop"], r["url"]) for r in api.follow_chains(spark, links).collect())
+    assert hops == [(1, k, f"u{k}") for k in range(70)] + [(2, k, f"u{k}") for k in range(3)]
+
+
 def test_snapshot_reads_each_url_once_and_quarantines(spark, recorded):
     pages, requests = recorded
     recs = episode_records(pages, requests)
@@ -123,6 +134,12 @@ def test_fetch_pages_follows_next_and_retries(spark):
     assert got == [(1, 0, "p0", 200), (1, 1, "p1", 200), (1, 1, "p1", 429), (2, 0, "q0", 200)]
 
 
+def test_fetch_pages_fails_on_an_unreadable_page(spark):
+    reqs = spark.createDataFrame([(1, "p0")], "request_id bigint, url string")
+    with pytest.raises(Exception, match="p0 is not a JSON object"):
+        api.fetch_pages(reqs, lambda url, headers: (200, "<html>")).collect()
+
+
 def test_live_run_stores_pages_then_builds_mentions(spark, scratch):
     from martlane.plans.podcasts import DB, run_podcasts_live
     from martlane.sources.tables import TableStore

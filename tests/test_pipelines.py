@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from martlane.plans.landing import convert_workbooks, read_converted
+from martlane import schemas
+from martlane.plans.landing import convert_workbooks, load_workbooks, read_converted, resume_workbook_load
 from martlane.plans.marts import run_sales
 from martlane.sources.landing import MissingInputsError
 from martlane.sources.tables import TableStore
@@ -44,6 +45,33 @@ def test_append_doubles_and_overwrite_repeats(spark, scratch):
     assert _by_month(replaced) == [(12017, 15), (22017, 7)]
 
 
+def test_the_commit_log_decides_what_a_restart_skips(spark, scratch):
+    listing, store = _listing(spark, BOOKS), TableStore(spark, scratch)
+    first, second = sorted(BOOKS)
+    load_workbooks(store, "raw", "sales", listing.filter(F.col("path") == first))
+
+    def log(path, committed):
+        row = spark.createDataFrame([(path, committed, dt.datetime(2020, 1, 1))], schemas.LOAD_LOG)
+        store.append(row, "raw", "sales_commits")
+
+    def loaded():
+        return sorted((r["source_file"], r["sheet_row"]) for r in store.open("raw", "sales").collect())
+
+    resume_workbook_load(store, "raw", "sales", listing)
+    assert loaded() == [(first, 2), (first, 3), (second, 2)]
+    resume_workbook_load(store, "raw", "sales", listing)
+    assert loaded() == [(first, 2), (first, 3), (second, 2)]
+
+    # A load that appended its file and stopped before it could log that.
+    late = {"landing/sales/2017/03/Store 000003.xlsx": BOOKS[second], "landing/sales/2017/04/Store 000004.xlsx": BOOKS[second]}
+    third, fourth = sorted(late)
+    store.append(store.open("raw", "sales").filter(F.col("source_file") == second).withColumn("source_file", F.lit(third)), "raw", "sales")
+    log(third, False)
+    log(fourth, True)  # named as committed, so it is skipped without a look at the table
+    resume_workbook_load(store, "raw", "sales", _listing(spark, BOOKS | late))
+    assert loaded() == [(first, 2), (first, 3), (second, 2), (third, 2)]
+
+
 def test_gate_stops_before_any_write(spark, scratch):
     listing = _listing(spark, BOOKS)
     manifest = spark.createDataFrame(

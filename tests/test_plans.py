@@ -79,13 +79,18 @@ def test_episode_dedup_shuffle_carries_typed_records_not_bodies(spark, scratch):
         "page_id bigint, request_id bigint, page_no bigint, url string, status bigint, fetched_at timestamp, body string",
     ).repartition(4).write.parquet(pages_path)
     spark.createDataFrame([(1, "episodes", "s")], "request_id bigint, kind string, show_id string").write.parquet(reqs_path)
-    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")  # one small file per scan task
+    # one small file per scan task; without broadcasts the requests' join shuffles too
+    settings = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.autoBroadcastJoinThreshold": "10m"}
+    previous = {k: spark.conf.get(k) for k in settings}
     try:
-        pages, reqs = spark.read.parquet(pages_path), spark.read.parquet(reqs_path)
-        for df in (api.episode_records(pages, reqs), api.episode_links(pages, reqs)):
-            outputs = _shuffle_outputs(df)
-            assert outputs, "expected a shuffle to pick each URL's earliest response"
-            assert all("body" not in cols for cols in outputs)
+        for threshold in ("10m", "-1"):
+            for k, v in (settings | {"spark.sql.autoBroadcastJoinThreshold": threshold}).items():
+                spark.conf.set(k, v)
+            pages, reqs = spark.read.parquet(pages_path), spark.read.parquet(reqs_path)
+            for step in (api.episode_records, api.episode_links, api.episode_field_violations):
+                outputs = _shuffle_outputs(step(pages, reqs))
+                assert outputs, "expected a shuffle to pick each URL's earliest response"
+                assert all("body" not in cols for cols in outputs)
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
