@@ -170,30 +170,24 @@ def pack_documents(
         .checkpoint()
     )
 
-    # Both tables are bounded: by window * BUCKETS and by BUCKETS rows.
+    # At most window * BUCKETS rows.
     by_rest = np.zeros((window, BUCKETS), np.int64)
-    whole = np.zeros(BUCKETS, np.int64)
+    whole = np.zeros((window, BUCKETS), np.int64)
     for row in measured.groupBy("rest", "bucket").agg(
         F.count("*").alias("n"), F.sum(F.expr(f"tokens div {window}")).alias("whole")
     ).collect():
         by_rest[row.rest, row.bucket] = row.n
-        whole[row.bucket] += row.whole
+        whole[row.rest, row.bucket] = row.whole
     counts = by_rest.sum(axis=1)
     counts[0] = 0
     plan = plan_windows(counts)
     ranks_before = np.cumsum(by_rest, axis=1) - by_rest
-    first_whole = np.cumsum(whole) - whole + plan.sequences + plan.ends[0] // window + len(plan.ends) - 1
+    first_whole = np.cumsum(whole).reshape(whole.shape) - whole + plan.sequences + plan.ends[0] // window + len(plan.ends) - 1
     known = spark.sparkContext.broadcast((plan, ranks_before, first_whole))
 
-    order = ("key", "sums")
-    ranked = measured.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("rest", "bucket").orderBy(*order)) - 1
-    ).withColumn(
-        "whole_before",
-        F.sum(F.expr(f"tokens div {window}")).over(
-            Window.partitionBy("bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        )
-        - F.expr(f"tokens div {window}"),
+    among, full = Window.partitionBy("rest", "bucket").orderBy("key", "sums"), F.expr(f"tokens div {window}")
+    ranked = measured.withColumn("rank", F.row_number().over(among) - 1).withColumn(
+        "whole_before", F.sum(full).over(among.rowsBetween(Window.unboundedPreceding, 0)) - full
     )
 
     fields = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -205,7 +199,7 @@ def pack_documents(
             columns = [batch.column(c).to_pylist() for c in ("tokens", "sums", "rest", "bucket", "rank", "whole_before")]
             for at, (tokens, sums, rest, bucket, rank, before) in enumerate(zip(*columns, strict=True)):
                 full = tokens // window
-                sequence = int(first_whole[bucket]) + before
+                sequence = int(first_whole[rest, bucket]) + before
                 own = [(k * window, window, sums[k], tokens, sequence + k, 0) for k in range(full)]
                 if rest:
                     parts = plan.pieces(rest, int(ranks_before[rest, bucket]) + rank)
