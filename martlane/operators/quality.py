@@ -128,6 +128,32 @@ def late_file_loads(sales: DataFrame, grace_days: int = 30) -> DataFrame:
     )
 
 
+def load_latency(listings: list[DataFrame], sales: DataFrame) -> DataFrame:
+    """Per listed workbook, whole seconds from its modification to its first load.
+
+    A path in several listings counts once, with its earliest modification.
+    The delay is rounded down, negative for a workbook saved again after its
+    load, and NULL for one that was never loaded.
+    """
+    listed = None
+    for files in listings:
+        part = files.filter(F.col("path").endswith(".xlsx")).select("path", "modification_time")
+        listed = part if listed is None else listed.unionByName(part)
+    workbooks = listed.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
+    first = sales.groupBy(F.col("source_file").alias("path")).agg(F.min("loaded_at").alias("first_loaded_at"))
+    micros = F.unix_micros("first_loaded_at") - F.unix_micros("modification_time")
+    return (
+        workbooks.join(first, "path", "left")
+        .withColumn("_micros", micros)
+        .select(
+            "path",
+            "modification_time",
+            "first_loaded_at",
+            F.expr("(_micros - pmod(_micros, 1000000L)) div 1000000L").alias("delay_seconds"),
+        )
+    )
+
+
 def mart_key_collisions(sales: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Per rollup, non-NULL ids carried by two or more output rows."""
     src = base if base is not None else sales

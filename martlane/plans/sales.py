@@ -128,6 +128,12 @@ def late_file_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_file_loads(_facts(spark, folder))
 
 
+def workbook_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each workbook lay in the landing folder before its first load."""
+    listings = [read_input(spark, folder, name) for name in ("landing_files", "landing_history")]
+    return quality.load_latency(listings, _facts(spark, folder))
+
+
 # -- reports -----------------------------------------------------------------
 def monthly_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly quantity in calendar order with year-to-date and running totals."""

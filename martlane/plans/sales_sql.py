@@ -198,6 +198,16 @@ FROM f
 WHERE epoch_us(first_loaded_at) - epoch_us(CAST(month_end AS TIMESTAMP)) > 30 * 86400000000
 """
 
+WORKBOOK_LOAD_LATENCY_SQL = """
+SELECT path, modification_time, first_loaded_at,
+       CAST(floor((epoch_us(first_loaded_at) - epoch_us(modification_time)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM (
+  SELECT path, MIN(modification_time) AS modification_time
+  FROM (SELECT path, modification_time FROM landing_files UNION ALL SELECT path, modification_time FROM landing_history)
+  WHERE suffix(path, '.xlsx') GROUP BY 1
+) LEFT JOIN (SELECT source_file AS path, MIN(loaded_at) AS first_loaded_at FROM sales_raw GROUP BY 1) USING (path)
+"""
+
 MERGE_MATCH_CHECK_SQL = f"""
 WITH s AS (SELECT id, COUNT(*) AS source_rows FROM ({SALES_BY_BRAND_MONTH_SQL}) WHERE id IS NOT NULL
            GROUP BY id HAVING COUNT(*) > 1),

@@ -13,18 +13,22 @@ committed version. Because of that:
 * an append adds files to the current version through Spark's commit
   protocol, so a failed append adds nothing.
 
-One writer per table is assumed. Old versions are kept; dropping them is an
-operator's decision.
+One writer per table is assumed. Old versions are kept until
+:meth:`TableStore.drop_old_versions` is called; it only touches versions that
+the same store wrote, so it can't delete another run's files.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger("martlane.tables")
+
 _VERSION = re.compile(r"^v(\d{6})$")
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -41,6 +45,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     # -- file system -------------------------------------------------------
     def _fs(self, path: str):
@@ -154,5 +159,38 @@ class TableStore:
         rows = self._conform(df, schema) if schema is not None else df
         path = self._next_path(db, name)
         rows.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         self._register(db, name, path)
         return self.spark.table(f"{db}.{name}")
+
+    def drop_old_versions(self, db: str, name: str, keep: int = 2) -> list[int]:
+        """Delete all but the latest ``keep`` versions and return those deleted.
+
+        Only versions that this store wrote by :meth:`overwrite` go; the
+        current one and any without a ``_SUCCESS`` marker, which may still be
+        being written, always stay. A second call deletes nothing.
+        """
+        if keep < 1:
+            raise ValueError("the current version can't be dropped")
+        dropped = []
+        for number in self.versions(db, name)[:-keep]:
+            path = f"{self.table_dir(db, name)}/v{number:06d}"
+            if path not in self._written:
+                continue
+            fs, p = self._fs(path)
+            if not fs.delete(p, True):
+                raise OSError(f"version {number} of {db}.{name} could not be deleted")
+            self._written.discard(path)
+            log.info("deleted version %d of %s.%s", number, db, name)
+            dropped.append(number)
+        return dropped
+
+    def all_versions(self, db: str, name: str) -> DataFrame:
+        """The rows of every version that can be read, with its number as ``version``."""
+        rows = None
+        for number in self.versions(db, name):
+            part = self.read_version(db, name, number).select(F.lit(number).cast("bigint").alias("version"), "*")
+            rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+        if rows is None:
+            raise FileNotFoundError(f"table {db}.{name} does not exist under {self.root}")
+        return rows

@@ -7,9 +7,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from martlane.plans import landing, podcasts, podcasts_sql, sales, sales_sql
+from martlane.plans import clean_marts, landing, podcasts, podcasts_sql, sales, sales_sql
 
-TABLES = ["sales_raw", "saved_brand_month", "input_manifest", "landing_files", "api_pages", "api_requests", "saved_mentions"]
+TABLES = ["sales_raw", "saved_brand_month", "input_manifest", "landing_files", "landing_history", "api_pages", "api_requests", "saved_mentions"]
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,8 @@ CASES = [
     ("sales_reload_dedup", sales.sales_reload_dedup, sales_sql.SALES_RELOAD_DEDUP_SQL),
     ("sales_quality_report", sales.sales_quality_report, sales_sql.SALES_QUALITY_REPORT_SQL),
     ("late_file_loads", sales.late_file_loads, sales_sql.LATE_FILE_LOADS_SQL),
+    ("workbook_load_latency", sales.workbook_load_latency, sales_sql.WORKBOOK_LOAD_LATENCY_SQL),
+    ("sales_clean_marts", clean_marts.sales_clean_marts, clean_marts.SALES_CLEAN_MARTS_SQL),
     ("monthly_running_totals", sales.monthly_running_totals, sales_sql.MONTHLY_RUNNING_TOTALS_SQL),
     ("brand_year_growth", sales.brand_year_growth, sales_sql.BRAND_YEAR_GROWTH_SQL),
     ("top_brands_per_month", sales.top_brands_per_month, sales_sql.TOP_BRANDS_PER_MONTH_SQL),

@@ -110,6 +110,46 @@ def test_versions_are_kept_and_readable(spark, scratch):
     assert sorted(map(tuple, store.read_version("db5", "m", 1).collect())) == [(1, 10), (2, 20)]
 
 
+def test_old_versions_are_dropped_once(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = lambda k: spark.createDataFrame([(k,)], "k bigint")
+    TableStore(spark, scratch).overwrite(rows(1), "db6", "m")
+    for k in (2, 3, 4, 5):
+        store.overwrite(rows(k), "db6", "m")
+    # Another store wrote version 1, so it is not this one's to delete.
+    assert store.drop_old_versions("db6", "m") == [2, 3]
+    assert store.drop_old_versions("db6", "m") == []
+    assert sorted(map(tuple, store.all_versions("db6", "m").collect())) == [(1, 1), (4, 4), (5, 5)]
+    assert [r.k for r in store.open("db6", "m").collect()] == [5]
+
+
+def test_clean_marts_merge_again_without_repeats(spark, scratch):
+    import datetime as dt
+
+    from martlane import schemas
+    from martlane.plans.clean_marts import refresh_clean_marts
+
+    loaded, day = dt.datetime(2020, 1, 1), dt.date(2019, 5, 2)
+    rows = [
+        ("a", 1, 7, "Kop", 1, "L", day, 5, loaded),
+        ("a", 1, 7, "Kop", 1, "L", day, 5, loaded),
+        ("a", 2, 7, "kop", 1, "L", day, 1, loaded),
+        ("a", 3, 7, "kop", 1, None, day, None, loaded),
+        ("b", 1, None, "x", None, None, None, 2, loaded),
+    ]
+    store = TableStore(spark, scratch)
+    facts = spark.createDataFrame(rows, schemas.SALES_LOADED)
+    first = sorted(map(str, refresh_clean_marts(store, "clean", facts).collect()))
+    assert sorted(map(str, refresh_clean_marts(store, "clean", facts).collect())) == first and len(first) == 8
+    assert [tuple(r) for r in store.open("clean", "clean_by_line_brand").orderBy("qty").collect()] == [
+        (None, None, None, None, None, None, 2),
+        (1, "L", 7, "kop", None, None, 6),
+    ]
+    later = facts.where("source_file = 'b'").selectExpr("* except (qty)", "9L as qty").select(facts.columns)
+    refresh_clean_marts(store, "clean", later)
+    assert sorted(r.qty for r in store.open("clean", "clean_by_month").collect()) == [6, 9]
+
+
 def test_diff_by_key(spark):
     from martlane.operators.quality import diff_by_key
 
