@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlane.llm.batches import map_slices, read_table, slices, texts_of
+from martlane.llm.simhash import near_duplicates
 from martlane.session import ship_once
 
 TERM = re.compile(r"\w+")
@@ -71,6 +72,9 @@ def likeness(a: str, b: str) -> float:
 def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 1000, commonest: float = 1 / 20) -> Lexicon:
     """The terms found in between ``rarest`` and ``commonest`` of all documents.
 
+    Near-duplicates count as one document. Otherwise the terms of a text with
+    many copies would all be too common, with none left to tell it by.
+
     There are at most 1 / ``rarest`` times as many as a document has terms on
     average, whatever the number of documents, so the lexicon can be
     broadcast.
@@ -93,9 +97,13 @@ def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 1000,
         yield rows()
 
     ship_once(docs.sparkSession)
-    total = docs.count()
+    texts = docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
+    chosen = near_duplicates(texts, key="digest").select(F.col("component_id").alias("digest")).distinct().checkpoint()
+    total = chosen.count()
     found = (
-        docs.select(F.col(text).alias("text"))
+        texts.dropDuplicates(["digest"])
+        .join(chosen, "digest", "left_semi")
+        .select("text")
         .mapInArrow(count, "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("n"))

@@ -78,6 +78,17 @@ def test_fingerprints(docs):
         assert 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
 
 
+def test_copies_keep_their_terms_in_the_lexicon(spark):
+    """Made-up words: a third of the documents are copies of one text, half of them with a word changed."""
+    draw = random.Random(8)
+    pick = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    copied = pick(600)
+    rows = [(k, " ".join(pick(60))) for k in range(200)]
+    rows += [(1000 + k, " ".join([*copied[:300], f"typo{k}" if k % 2 else copied[300], *copied[301:]])) for k in range(100)]
+    lexicon = imatch.build_lexicon(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(set(copied) & lexicon.subsets.keys()) > 0.9 * len(set(copied))
+
+
 def test_top_k(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-9, 9, (900, 8))
