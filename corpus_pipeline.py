@@ -32,8 +32,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return simhash.without_near_duplicates(docs)
+    """Keep one document of each group of near-duplicates: the one with the largest
+    ``doc_id``, since that is also where a shared line was left."""
+    return simhash.without_near_duplicates(docs, largest=True)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

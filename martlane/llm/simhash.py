@@ -153,16 +153,20 @@ def link_fingerprints(prints: DataFrame, bits: int = 3) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle: int = 3, bits: int = 3, key: str = "doc_id", text: str = "text", largest: bool = False
+) -> DataFrame:
     """One row per document: ``key``, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest key of its group of near-duplicates.
+    ``component_id``, the smallest key of its group of near-duplicates, or with
+    ``largest`` the largest.
 
     Texts are compared with A-Z lower-cased, by ``shingle`` words in a row.
     Fingerprints are linked at up to ``bits`` differing bits, and groups hold
     all that links reach. Null and empty texts have fingerprint zero and are
     linked like any other; repeated rows are in one group. A null key is never
-    a group's smallest unless all of its keys are null.
+    a group's smallest or largest unless all of its keys are null.
     """
+    pick = F.max if largest else F.min
     spark = docs.sparkSession
     shared_root(spark)
     kind = docs.schema[key].dataType.simpleString()
@@ -173,14 +177,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str =
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     printed = map_slices(source, "text", step, f"key {kind}, print long").checkpoint()
-    distinct = printed.groupBy("print").agg(F.min("key").alias("least"))
+    distinct = printed.groupBy("print").agg(pick("key").alias("first"))
     found = connected_components(link_fingerprints(distinct.select("print"), bits))
     linked = distinct.join(found, F.col("print") == F.col("node"))
-    groups = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    groups = linked.groupBy("root").agg(pick("first").alias("component_id"))
     by_print = (
         distinct.join(found, F.col("print") == F.col("node"), "left")
         .join(groups, "root", "left")
-        .select("print", F.coalesce("component_id", "least").alias("component_id"))
+        .select("print", F.coalesce("component_id", "first").alias("component_id"))
     )
     return printed.join(by_print, "print").select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
@@ -189,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3, key: str =
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with
-    the smallest ``key``. Of rows equal in key and text one stays."""
+    the smallest ``key``, or with ``largest=True`` the largest. Of rows equal in key and text one stays."""
     found = near_duplicates(docs, key=key, text=text, **options)
     kept = found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept")).distinct()
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), docs[key].alias("key"), F.xxhash64(text).alias("digest"))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
+import corpus_pipeline
 from martlane.llm import line_dedup, simhash, substring_dedup
 
 COLUMNS = "doc_id long, text string, row string, digest string"
@@ -81,6 +82,20 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
 
 
+def test_shared_line_survives_in_the_pipeline(spark):
+    """Made-up texts: the last document with a shared line has a near copy before it."""
+    draw = random.Random(3)
+    words = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    line, body = "a-line-of-over-forty-characters-that-documents-share", words(900)
+    rows = [(k, f"{words(60)}\n{line}") for k in range(5)] + [(k, f"{body}\n{line}") for k in (8, 9)]
+    table = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars int")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        table = stage(spark, table, "")
+    kept = {r.doc_id: r.text for r in table.collect()}
+    assert sorted(kept) == [0, 1, 2, 3, 4, 9]
+    assert [k for k, text in kept.items() if line in text] == [9]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for step in (line_dedup.without_repeated_lines, substring_dedup.without_repeats, simhash.without_near_duplicates):
