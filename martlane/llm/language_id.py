@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.batches import map_slices, read_table, texts_of
@@ -207,15 +207,19 @@ def train(rows: list[tuple[str, str]], steps: int = 30, run: int = 40, seed: int
 
 
 def fit_language_model(docs: DataFrame, usable: Column, label: str = "lang", text: str = "text", sample: int = 800) -> LanguageModel:
-    """Train on at most ``sample`` rows where ``usable`` holds and the label is
-    known, drawn by the hash of the text. Texts count whole."""
-    rows = (
-        docs.where(usable & F.col(label).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("draw"))
-        .orderBy("draw", "label")
-        .limit(sample)
-        .collect()
+    """Train on at most ``sample`` distinct texts where ``usable`` holds and the
+    label is known. Languages take turns, so each has an equal share or all its
+    texts; of a language, texts are drawn by their hash. Texts count whole."""
+    known = docs.where(usable & F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(text).alias("draw")
     )
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    drawn = (
+        known.select("label", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= sample)
+        .orderBy("turn", "draw", "label").limit(sample)
+    )
+    rows = known.join(F.broadcast(drawn), ["label", "draw"]).dropDuplicates(["label", "draw"]).collect()
+    rows.sort(key=lambda r: (r.turn, r.draw, r.label))
     return train([(r.text, r.label) for r in rows])
 
 

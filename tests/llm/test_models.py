@@ -38,6 +38,18 @@ def test_languages(docs):
     assert abs(share[0, 0] - 0.5) < 0.1
 
 
+def test_rare_languages_are_learnt_beside_copies(spark):
+    """Made-up words: one text has thousands of copies, and one language few texts."""
+    draw = random.Random(6)
+    text = lambda lang: " ".join(draw.choice(WORDS[lang]) + draw.choice(["", "a", "en"]) for _ in range(30))
+    rows = [(text("xx"), "xx") for _ in range(3000)] + [(text("xx"), "xx")] * 3000 + [(text("yy"), "yy") for _ in range(3)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.fit_language_model(table, F.lit(True), sample=40)
+    assert model.languages == ["xx", "yy"]
+    share, _ = model.chances([text("xx"), text("yy")])
+    assert share.argmax(axis=1).tolist() == [0, 1]
+
+
 def test_forward_backward_equals_enumeration():
     draw = np.random.default_rng(1)
     score, change, start = draw.random((7, 2)), draw.random((2, 2)), draw.random(2)
