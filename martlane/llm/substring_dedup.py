@@ -5,7 +5,8 @@ each window is represented by the run of 18 words in it with the smallest hash
 (equal windows choose alike, and neighbours mostly choose the same run). Tasks
 count those runs in count-min sketches, which merge into one that never
 underestimates. A second pass over the texts lets only windows with a suspected
-run through; their own hashes are grouped exactly.
+run through; their own hashes are counted exactly. Rows are never gathered by
+passage, so one that very many texts share is no burden to a single task.
 """
 
 from __future__ import annotations
@@ -95,19 +96,6 @@ def covered(size: int, starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def repeated_in_group(rows: list[tuple[np.ndarray, bool]]) -> list[np.ndarray]:
-    """For occurrences of one run, which of their windows are repeated.
-
-    A row has the hashes of an occurrence's windows and whether it stands for
-    more than one like it.
-    """
-    every = np.concatenate([h for h, _ in rows])
-    weight = np.concatenate([np.full(len(h), 1 + several) for h, several in rows])
-    _, place = np.unique(every, return_inverse=True)
-    repeated = np.bincount(place, weight)[place] > 1
-    return np.split(repeated, np.cumsum([len(h) for h, _ in rows])[:-1])
-
-
 def remove_repeats(
     docs: DataFrame, window: int = 35, key: str = "doc_id", text: str = "text", untouched: bool = False
 ) -> DataFrame:
@@ -138,99 +126,62 @@ def remove_repeats(
         yield from twice_seen.marks(chosen(), twice_seen.counted_cells, bits, ROWS)
 
     twice = twice_seen.seen_twice(source.select("text").mapInArrow(mark, twice_seen.SCHEMA), bits)
-    schema = f"run long, key {kind}, digest long, first long, windows binary, several boolean"
+    schema = f"key {kind}, digest long, known array<int>, several array<long>, single array<struct<window:long,at:int>>"
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """A row for each occurrence of a suspected run, with its windows.
+        """By text, its windows with a suspected run.
 
-        Of occurrences in this slice that are alike in all their windows, one
-        stands for all in the exact grouping; the others are known to be
-        repeated and carry no hashes but a count (and a key that spreads them).
+        Windows that this slice has more than once are ``known`` to be repeated,
+        by their first word; one of each is in ``several`` for those elsewhere.
         """
         found = Windows(texts_of(batch, "text"), window)
-        maybe = twice_seen.suspected(twice.value, found.runs[found.run], ROWS, shared=False)
-        start, run = found.start[maybe], found.run[maybe]
-        # Windows that choose one occurrence of a run are next to each other.
-        begin = np.flatnonzero(np.concatenate([[True], (np.diff(run) != 0) | (np.diff(start) != 1)])) if len(run) else run
-        end = np.append(begin[1:], len(run))
-        hashes = found.hashes[start]
-        seen: dict[bytes, int] = {}
-        rows: list[list] = []
-        for a, b in zip(begin.tolist(), end.tolist(), strict=True):
-            own = hashes[a:b].tobytes()
-            doc, place = int(found.text[start[a]]), int(start[a])
-            head = [int(found.runs[run[a]].view(np.int64)), doc, place - int(found.first[doc]), own, False]
-            if (like := seen.get(own)) is not None:
-                rows[like][4] = True
-                head[0] = (head[0] + place * BASE) % 2**64 - 2**63
-                head[3] = (b - a).to_bytes(4, "little")
-                head[4] = None
-            else:
-                seen[own] = len(rows)
-            rows.append(head)
-        runs, doc, first, own, several = zip(*rows, strict=True) if rows else [()] * 5
-        doc = pa.array(doc, pa.int64())
+        start = found.start[twice_seen.suspected(twice.value, found.runs[found.run], ROWS, shared=False)]
+        text_of, hashes = found.text[start], found.hashes[start].view(np.int64)
+        at = (start - found.first[text_of]).astype(np.int32)
+        _, example, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        again = times[place] > 1
+        example = np.sort(example[times > 1])
+
+        def by_text(rows: np.ndarray, values: pa.Array) -> pa.ListArray:
+            ends = np.cumsum(np.bincount(text_of[rows], minlength=batch.num_rows))
+            return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+        known, alone = np.flatnonzero(again), np.flatnonzero(~again)
+        single = pa.StructArray.from_arrays([pa.array(hashes[alone]), pa.array(at[alone])], ["window", "at"])
+        lists = [by_text(known, pa.array(at[known])), by_text(example, pa.array(hashes[example])), by_text(alone, single)]
+        rows = pa.array(np.unique(text_of), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [pa.array(runs, pa.int64()), batch.column("key").take(doc), batch.column("digest").take(doc), pa.array(first, pa.int64()), pa.array(own, pa.binary()), pa.array(several, pa.bool_())],
-            ["run", "key", "digest", "first", "windows", "several"],
+            [x.take(rows) for x in (batch.column("key"), batch.column("digest"), *lists)],
+            ["key", "digest", "known", "several", "single"],
         )
 
-    def confirm(batches):
-        """Group the rows of each run, which come one after the other."""
-        held: list[tuple] = []
-
-        def answer(rows: list[tuple]) -> pa.RecordBatch:
-            known, groups = [], {}
-            for row in rows:
-                if row[5] is None:
-                    known.append((*row[1:4], b"\1" * int.from_bytes(row[4], "little")))
-                else:
-                    groups.setdefault(row[0], []).append(row)
-            for group in groups.values():
-                if len(group) == 1 and not group[0][5]:
-                    own = np.frombuffer(group[0][4], np.uint64)
-                    if len(own) == len(np.unique(own)):
-                        continue
-                flags = repeated_in_group([(np.frombuffer(r[4], np.uint64), r[5]) for r in group])
-                known += [(*r[1:4], f.tobytes()) for r, f in zip(group, flags, strict=True) if f.any()]
-            cells = list(zip(*known, strict=True)) or [()] * 4
-            return pa.RecordBatch.from_arrays(
-                [pa.array(cells[0], key_type), pa.array(cells[1], pa.int64()), pa.array(cells[2], pa.int64()), pa.array(cells[3], pa.binary())],
-                ["key", "digest", "first", "flags"],
-            )
-
-        key_type = None
-        for batch in batches:
-            key_type = batch.schema.field("key").type
-            held += zip(*(c.to_pylist() for c in batch.columns), strict=True)
-            last = held[-1][0] if held else None
-            open_from = len(held)
-            while open_from and held[open_from - 1][0] == last:
-                open_from -= 1
-            if open_from:
-                yield answer(held[:open_from])
-                held = held[open_from:]
-        if held:
-            yield answer(held)
-
+    marked = map_slices(source, "text", suspects, schema).checkpoint()
+    single = marked.select("key", "digest", F.inline("single"))
+    # Inverted, so that the join deals both sides out itself; only then can
+    # adaptive execution split a window with very many rows.
+    repeated = (
+        single.select("window", F.lit(1).alias("n"))
+        .unionByName(marked.select(F.explode("several").alias("window"), F.lit(2).alias("n")))
+        .groupBy("window")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 1")
+        .select(F.bitwise_not("window").alias("inverted"))
+    )
     repeats = (
-        map_slices(source, "text", suspects, schema)
-        .repartition(F.col("run"))
-        .sortWithinPartitions("run")
-        .mapInArrow(confirm, f"key {kind}, digest long, first long, flags binary")
+        single.join(repeated, F.bitwise_not("window") == F.col("inverted"), "left_semi")
+        .select("key", "digest", "at", F.lit(None).cast("array<int>").alias("known"))
+        .unionByName(marked.where(F.size("known") > 0).select("key", "digest", F.lit(None).cast("int").alias("at"), "known"))
         .groupBy("key", "digest")
-        .agg(F.collect_list("first").alias("firsts"), F.collect_list("flags").alias("flags"))
+        .agg(F.concat(F.collect_list("at"), F.flatten(F.collect_list("known"))).alias("starts"))
     )
 
     def remove(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, sizes, gone = [], [], []
-        columns = (texts_of(batch, "text"), batch.column("firsts").to_pylist(), batch.column("flags").to_pylist())
-        for value, firsts, flags in zip(*columns, strict=True):
+        for value, starts in zip(texts_of(batch, "text"), batch.column("starts"), strict=True):
             words = value.encode().split()
             kept = words
-            if firsts:
-                starts = [np.flatnonzero(np.frombuffer(f, np.uint8)) + at for at, f in zip(firsts, flags, strict=True)]
-                out = covered(len(words), np.unique(np.concatenate(starts)), window)
+            if starts.is_valid:
+                out = covered(len(words), np.unique(starts.values.to_numpy()), window)
                 kept = [w for w, drop in zip(words, out.tolist(), strict=True) if not drop]
             same = untouched and len(kept) == len(words)
             texts.append(value if same else b" ".join(kept).decode())
@@ -243,7 +194,7 @@ def remove_repeats(
 
     whole = docs.select(docs[key].alias("key"), F.xxhash64(text).alias("digest"), *carried(docs, text)).alias("d")
     joined = whole.join(repeats.alias("x"), F.expr("d.digest = x.digest and d.key <=> x.key"), "left").select(
-        "d.row", "d.text", "x.firsts", "x.flags"
+        "d.row", "d.text", "x.starts"
     )
     row = joined.schema["row"].dataType.simpleString()
     return map_slices(joined, "text", remove, f"row {row}, text string, n_words long, n_removed long")

@@ -63,6 +63,30 @@ def test_passages(docs):
     assert substring_dedup.without_repeats(docs).columns == docs.columns
 
 
+def test_common_passages_can_be_split_between_tasks(spark):
+    """Made-up texts: one passage in every text, each time between other words."""
+    passage = " ".join(f"w{k}" for k in range(35))
+    rows = [(k, f"before{k} {passage} after{k}") for k in range(64)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(64)
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for k, v in low.items():
+            spark.conf.set(k, v)
+        found = substring_dedup.remove_repeats(table)
+        assert {(r.text, r.n_removed) for r in found.collect()} == {(f"before{k} after{k}", 35) for k in range(64)}
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_near_duplicates(docs):
     rows, prints = docs.collect(), []
     for r in rows:
