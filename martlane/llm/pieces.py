@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 CHUNK = 256
@@ -175,3 +176,17 @@ def load(text: str) -> tuple[Tokenizer, dict[str, int], list[tuple[str, str]]]:
     model = json.loads(text)["model"]
     merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
     return Tokenizer.from_str(text), model["vocab"], merges
+
+
+#: How byte-level vocabularies split a text: contractions, words, numbers, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=1)
+def byte_encoding(text: str) -> tiktoken.Encoding:
+    """A byte-level vocabulary whose ids ascend as its merges rank, for encoding
+    whole texts. Special tokens are only read as such where a call allows them."""
+    source, letters = json.loads(text), byte_letters()
+    special = {t["content"]: t["id"] for t in source["added_tokens"]}
+    ranks = {bytes(letters[c] for c in t): i for t, i in source["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
