@@ -76,18 +76,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def use_local_root_if_unset(spark: SparkSession, prefix: str = "martlane-") -> str:
-    """For local runs and tests only: give the session a scratch checkpoint
-    folder when the cluster names none. ``spark.checkpoint.dir`` is a core
-    setting that cannot change at runtime, so the folder is set on the
-    SparkContext, where :func:`shared_root` finds it."""
-    import tempfile
-
-    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=prefix))
-    return shared_root(spark)
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared root, unique to one run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from martlane.session import use_local_root_if_unset
+from martlane.session import CHECKPOINT_CONF
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    use_local_root_if_unset(session, "martlane-tests-")
+    if not session.conf.get(CHECKPOINT_CONF, None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlane-tests-"))
     yield session
 
 
