@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from martlane.session import shared_root, ship_once
 
 SHARD_TURNS = 400_000
+PARTS = 32
 NODES = (
     "path binary, above binary, conv_id long, depth long, parent_conv_id long, n_convs long, "
     "n_children long, n_leaves long, saved_tokens long, words long, ends string"
@@ -300,13 +301,18 @@ def conversation_trie(
         whole.repartitionByRange("turns", "id").sortWithinPartitions("turns", "id").mapInArrow(_shards, NODES).checkpoint()
     )
     spine = _merged(nodes.where("path is not null"))
-    parents = spine.select(F.col("path").alias("above"), F.col("conv_id").alias("above_conv_id"))
+    # A very common beginning has many nodes next to it; they look it up in PARTS places.
+    part = F.pmod(F.xxhash64("conv_id", "depth"), F.lit(PARTS))
+    parents = spine.select(
+        F.col("path").alias("above"), F.col("conv_id").alias("above_conv_id"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long").alias("part")
+    )
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends"]
     inner = nodes.where("path is null and above is null").select(*columns)
     outer = nodes.where("path is null and above is not null").select("above", *columns)
     joined = (
         outer.unionByName(spine.withColumn("parent_conv_id", F.lit(None).cast("long")).select("above", *columns))
-        .join(parents, "above", "left")
+        .withColumn("part", part)
+        .join(parents, ["above", "part"], "left")
         .withColumn("parent_conv_id", F.col("above_conv_id"))
         .select(*columns)
     )
