@@ -18,16 +18,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm.batches import map_slices, read_table, texts_of
+from martlane.llm.batches import map_slices, read_table, slices, texts_of
 from martlane.llm.pieces import byte_encoding
 from martlane.llm.token_counts import TOKENIZER, tokenizer_text
 from martlane.session import new_run_dir
 
 PIECES = "piece_bpe_32k.model"
+#: Text and links that a task works on at a time; each byte of text takes about a hundred while it is aligned.
+SLICE_BYTES, SLICE_LINKS = 1_000_000, 1_000_000
 ALIGNED = "key {}, n_a long, n_b long, n_groups long, groups string, links_a array<int>, links_b array<int>"
 
 
@@ -165,7 +168,8 @@ def align_tokens(docs: DataFrame, byte_source: str, piece_model: bytes, key: str
         return pa.RecordBatch.from_arrays([batch.column("key"), *found], names)
 
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    return map_slices(source, "text", step, ALIGNED.format(docs.schema[key].dataType.simpleString())).withColumnRenamed("key", key)
+    schema = ALIGNED.format(docs.schema[key].dataType.simpleString())
+    return map_slices(source, "text", step, schema, SLICE_BYTES).withColumnRenamed("key", key)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, most = shared.value
-        for batch in batches:
+        for batch in slices(batches, "links_a", SLICE_LINKS, pc.list_value_length):
             a, b = batch.column("links_a"), batch.column("links_b")
             size = a.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             at = np.searchsorted(pairs, a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy())

@@ -15,8 +15,14 @@ from martlane.session import ship_once
 SLICE_BYTES = 4_000_000
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows of at most ``limit`` bytes of text.
+def slices(
+    batches: Iterable[pa.RecordBatch],
+    text: str,
+    limit: int = SLICE_BYTES,
+    length: Callable[[pa.Array], pa.Array] = pc.binary_length,
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows of at most ``limit`` bytes of text (or
+    whatever ``length`` measures).
 
     A longer text is a slice of its own, so memory follows the longest text
     and not the number of rows in a batch.
@@ -24,7 +30,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        size = pc.fill_null(length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         begin, total = 0, 0
         for row, n in enumerate(size.tolist()):
             if total and total + n > limit:
