@@ -303,9 +303,8 @@ def conversation_trie(
     spine = _merged(nodes.where("path is not null"))
     # A very common beginning has many nodes next to it; they look it up in PARTS places.
     part = F.pmod(F.xxhash64("conv_id", "depth"), F.lit(PARTS))
-    parents = spine.select(
-        F.col("path").alias("above"), F.col("conv_id").alias("above_conv_id"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long").alias("part")
-    )
+    parts = F.explode(F.array(*(F.lit(k).cast("long") for k in range(PARTS))))
+    parents = spine.select(F.col("path").alias("above"), F.col("conv_id").alias("above_conv_id"), parts.alias("part"))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends"]
     inner = nodes.where("path is null and above is null").select(*columns)
     outer = nodes.where("path is null and above is not null").select("above", *columns)
