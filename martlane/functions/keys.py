@@ -70,6 +70,12 @@ def file_month_start(path: ColumnOrName) -> Column:
     return F.when(m != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
+def store_month(path: ColumnOrName) -> Column:
+    """'2019/03/000012' for a workbook of store 12 and March 2019; NULL for other paths."""
+    found = F.regexp_extract(_col(path), r"^landing/sales/(\d{4}/\d{2}/)Store (\d{6})[^/]*\z", 0)
+    return F.when(found != "", F.concat(F.substring(found, 15, 8), F.substring(found, 29, 6)))
+
+
 def utc_midnight(d: ColumnOrName) -> Column:
     """00:00 UTC on a date, as a timestamp, whatever the session time zone."""
     c = _col(d)

@@ -13,6 +13,11 @@ committed version. Because of that:
 * an append adds files to the current version through Spark's commit
   protocol, so a failed append adds nothing.
 
+A table can also be stored in parts (:meth:`TableStore.overwrite_parts`). Then a
+version holds only the parts that it changed, and the table is the latest
+committed version of each part. A change commits as a whole and leaves the
+files of all other parts as they are.
+
 One writer per table is assumed. Old versions are kept until
 :meth:`TableStore.drop_old_versions` is called; it only touches versions that
 the same store wrote, so it can't delete another run's files.
@@ -22,8 +27,9 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,6 +169,41 @@ class TableStore:
         self._register(db, name, path)
         return self.spark.table(f"{db}.{name}")
 
+    # -- tables stored in parts ---------------------------------------------
+    def overwrite_parts(self, df: DataFrame, db: str, name: str, part: Column) -> int:
+        """Replace each part that ``df`` has rows of, and return the new version.
+
+        ``part`` gives a row's part, an integer. Parts without rows in ``df``
+        stay as they are. A part with many rows is written by several tasks.
+        """
+        path = self._next_path(db, name)
+        rows = df.withColumn("part", part).hint("rebalance", "part")
+        rows.write.partitionBy("part").mode("errorifexists").parquet(path)
+        return int(path[-6:])
+
+    def open_parts(
+        self, db: str, name: str, schema: T.StructType, parts: Iterable[int] | None = None, until: int | None = None
+    ) -> DataFrame:
+        """Scan a table stored in parts, or only some ``parts``, as of version ``until``."""
+        wanted = None if parts is None else {f"part={p}" for p in parts}
+        latest: dict[str, str] = {}
+        for version in self.versions(db, name):
+            if until is None or version <= until:
+                fs, p = self._fs(f"{self.table_dir(db, name)}/v{version:06d}")
+                for st in fs.listStatus(p):
+                    folder = st.getPath().getName()
+                    if folder.startswith("part=") and (wanted is None or folder in wanted):
+                        latest[folder] = st.getPath().toString()
+        if not latest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*latest.values())
+
+    def parts_of(self, db: str, name: str, version: int) -> list[int]:
+        """The parts that one version of a table replaced."""
+        fs, p = self._fs(f"{self.table_dir(db, name)}/v{version:06d}")
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        return sorted(int(n.removeprefix("part=")) for n in names if n.startswith("part="))
+
     def drop_old_versions(self, db: str, name: str, keep: int = 2) -> list[int]:
         """Delete all but the latest ``keep`` versions and return those deleted.
 
