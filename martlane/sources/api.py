@@ -381,6 +381,21 @@ def episode_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def episode_texts(pages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The chosen responses' records as text: page_id, pos and the eight episode
+    fields, strings as they are, other values as JSON, missing ones NULL."""
+
+    def texts(it: Column) -> Column:
+        # A string's text is what it says; of anything else it is the JSON.
+        plain = lambda name: F.when(J.json_type(J.field(it, name)) == "STRING", F.try_variant_get(J.field(it, name), "$", "string"))
+        return F.struct(*(F.coalesce(plain(name), J.raw_json(it, name)).alias(name) for name in EPISODE_FIELDS))
+
+    eps = requests_of(requests, EPISODES).select("request_id").distinct()
+    compact = _reduced(pages, ["request_id", "url", "page_id", "fetched_at"], texts)
+    chosen = _earliest_per(compact.join(eps, "request_id"), ["request_id", "url"])
+    return chosen.select("page_id", F.posexplode(_present("_items")).alias("pos", "r")).select("page_id", "pos", "r.*")
+
+
 def _violations_of(it: Column, pos: Column) -> Column:
     """The fields of one item that do not fit, as (pos, id, field, raw) structs."""
     checks = [
