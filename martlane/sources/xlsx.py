@@ -20,7 +20,8 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -35,12 +36,14 @@ _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-# Built-in number formats that display dates (ECMA-376 Part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 30, 36, 45, 46, 47, 50, 57}
+# Built-in number formats that display dates (ECMA-376 Part 1, 18.8.30). Those
+# that display only a time (18 to 21, 45 to 47) leave a cell a number.
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 22, 27, 30, 36, 50, 57}
 
 EPOCH_1900 = dt.date(1899, 12, 30)
 EPOCH_1904 = dt.date(1904, 1, 1)
 BATCH_ROWS = 4096
+HELD_ROWS = 20_000
 
 CELL = T.StructType(
     [
@@ -175,7 +178,11 @@ class Workbook:
         with self.zip.open(self.sheet_path) as fh:
             row_no = 0
             try:
-                for _, elem in ET.iterparse(fh, events=("end",)):
+                held = None
+                for event, elem in ET.iterparse(fh, events=("start", "end")):
+                    if event == "start":
+                        held = elem if elem.tag == _NS + "sheetData" else held
+                        continue
                     if elem.tag != _NS + "row":
                         continue
                     r = elem.get("r")
@@ -187,7 +194,8 @@ class Workbook:
                         cell = self._cell(c)
                         if cell is not None:
                             cells.append((col, cell[0], cell[1]))
-                    elem.clear()
+                    # The sheet lets go of each row, or memory would grow with their number.
+                    (elem if held is None else held).clear()
                     if cells:
                         yield row_no, cells
             except ET.ParseError as exc:
@@ -215,38 +223,47 @@ class Workbook:
         return "number", number_text(v.text)
 
 
+def _sheet_rows(path: str, wb: Workbook) -> Iterator[dict]:
+    """The rows of a workbook's first sheet as SHEET_ROWS has them."""
+    headers: dict[int, str] = {}
+    for row_no, row_cells in wb.rows():
+        if row_no == 1:
+            headers = {col: value for col, _, value in row_cells}
+        cells = [{"col": col, "header": headers.get(col), "kind": kind, "value": value} for col, kind, value in row_cells]
+        system = 1904 if wb.date1904 else 1900
+        yield {"file": path, "sheet_row": row_no, "date_system": system, "cells": cells, "error": None}
+
+
+def _checked_rows(path: str, content: bytes | None) -> Iterable[dict]:
+    """All rows of a workbook, or one with the error if any of it can't be decoded.
+
+    A sheet is read to its end before its first row is passed on, so a file
+    that fails part-way adds none. Of a large sheet the rows are not kept
+    meanwhile but read a second time.
+    """
+    try:
+        if content is None:
+            raise WorkbookError("content was not read (a name Spark's file sources skip)")
+        wb = Workbook(bytes(content))
+        rows = _sheet_rows(path, wb)
+        held = list(islice(rows, HELD_ROWS))
+        if next(rows, None) is None:
+            return held
+        for _ in rows:
+            pass
+        return _sheet_rows(path, wb)
+    except Exception as exc:  # any decoding failure fails this file only
+        error = f"{type(exc).__name__}: {exc}"
+        return [{"file": path, "sheet_row": None, "date_system": None, "cells": None, "error": error}]
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Decode each workbook whole before emitting it, so a file that fails
-    part-way contributes no rows, then emit its rows in batches."""
+    """Decode each workbook and pass its rows on in batches."""
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                if content is None:
-                    raise WorkbookError("content was not read (a name Spark's file sources skip)")
-                wb = Workbook(bytes(content))
-                system = 1904 if wb.date1904 else 1900
-                headers: dict[int, str] = {}
-                out = []
-                for row_no, row_cells in wb.rows():
-                    if row_no == 1:
-                        headers = {col: value for col, _, value in row_cells}
-                    out.append(
-                        {
-                            "file": path,
-                            "sheet_row": row_no,
-                            "date_system": system,
-                            "cells": [
-                                {"col": col, "header": headers.get(col), "kind": kind, "value": value}
-                                for col, kind, value in row_cells
-                            ],
-                            "error": None,
-                        }
-                    )
-            except Exception as exc:  # any decoding failure fails this file only
-                out = [{"file": path, "sheet_row": None, "date_system": None, "cells": None,
-                        "error": f"{type(exc).__name__}: {exc}"}]
-            for i in range(0, len(out), BATCH_ROWS):
-                yield pd.DataFrame(out[i : i + BATCH_ROWS], columns=[f.name for f in SHEET_ROWS.fields])
+            rows = iter(_checked_rows(path, content))
+            while some := list(islice(rows, BATCH_ROWS)):
+                yield pd.DataFrame(some, columns=[f.name for f in SHEET_ROWS.fields])
 
 
 def sheet_rows(listing: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
+import pandas as pd
+
 from martlane.sources import xlsx
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -155,3 +158,46 @@ def test_read_workbooks_from_a_folder(spark, scratch):
         fh.write(b"not a workbook")
     rows = [tuple(r)[1:] for r in xlsx.read_workbooks(spark, scratch).collect()]
     assert rows == [(2, 3, "ALFA", None, None, dt.date(2017, 1, 1), 10)]
+
+
+def test_times_are_numbers_and_dates_are_dates(spark):
+    styles = [0, 14, 18, 20, 21, 22, 45, 47, 164, 165]
+    formats = '<numFmts><numFmt numFmtId="164" formatCode="hh:mm:ss"/><numFmt numFmtId="165" formatCode="yyyy-mm-dd hh:mm"/></numFmts>'
+    xfs = "".join(f'<xf numFmtId="{k}"/>' for k in styles)
+    cells = "".join(f'<c r="{chr(65 + i)}2" s="{i}"><v>43831.5</v></c>' for i in range(len(styles)))
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook({1: _header()}))) as old, zipfile.ZipFile(content, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name) if "sheet1" not in name and "styles" not in name else {
+                "xl/styles.xml": f'<styleSheet {NS}>{formats}<cellXfs>{xfs}</cellXfs></styleSheet>',
+                "xl/worksheets/sheet1.xml": f'<worksheet {NS}><sheetData><row r="2">{cells}</row></sheetData></worksheet>',
+            }[name])
+    (row,) = xlsx.sheet_rows(_listing(spark, {"a.xlsx": content.getvalue()})).collect()
+    kinds = {style: cell.kind for style, cell in zip(styles, row.cells, strict=True)}
+    assert {style for style, kind in kinds.items() if kind == "date"} == {14, 22, 165}
+    assert {kind for style, kind in kinds.items() if style not in (14, 22, 165)} == {"number"}
+
+
+def test_large_sheets_are_not_held_in_memory(monkeypatch):
+    monkeypatch.setattr(xlsx, "HELD_ROWS", 100)
+    monkeypatch.setattr(xlsx, "BATCH_ROWS", 100)
+    peaks = []
+    for n in (2_000, 16_000):
+        content = workbook({1: _header()} | {k: {"A": k, "B": "ALFA"} for k in range(2, n + 1)})
+        tracemalloc.start()
+        batches = xlsx._decode_batches(iter([pd.DataFrame({"path": ["a.xlsx"], "content": [content]})]))
+        assert sum(len(b) for b in batches) == n
+        peaks.append(tracemalloc.get_traced_memory()[1] - 2 * len(content))
+        tracemalloc.stop()
+    assert peaks[1] < 2 * max(peaks[0], 500_000)
+
+
+def test_a_large_sheet_that_breaks_off_adds_no_rows(monkeypatch):
+    monkeypatch.setattr(xlsx, "HELD_ROWS", 10)
+    whole = workbook({1: _header()} | {k: {"A": k} for k in range(2, 500)})
+    cut = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(cut, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name)[:-60] if "sheet1" in name else old.read(name))
+    (row,) = xlsx._checked_rows("a.xlsx", cut.getvalue())
+    assert row["error"].startswith("WorkbookError") and row["cells"] is None
