@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.batches import map_slices, read_table, texts_of
-from martlane.llm.token_counts import TOKENIZER, byte_tokenizer, tokenizer_text
+from martlane.llm.pieces import byte_encoding
+from martlane.llm.token_counts import TOKENIZER, tokenizer_text
 from martlane.session import shared_root
 
 BUCKETS = 64
@@ -151,8 +152,8 @@ def pack_documents(
     kind = docs.schema[key].dataType.simpleString()
 
     def ids_of(batch: pa.RecordBatch) -> list[np.ndarray]:
-        end = np.array([end_id], "<u4")
-        return [np.append(x, end) for x in byte_tokenizer(shared.value).encode(texts_of(batch, "text"))]
+        encode = byte_encoding(shared.value).encode
+        return [np.array([*encode(x, allowed_special="all"), end_id], "<u4") for x in texts_of(batch, "text")]
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = ids_of(batch)

@@ -2,9 +2,7 @@
 
 A text is cut into pieces by one transducer (:mod:`martlane.llm.pieces`) and
 every distinct piece is counted by another
-(:mod:`martlane.llm.transducer`), so no token is ever materialised. Where the
-ids themselves are wanted, the ``tokenizers`` library encodes each distinct
-piece once.
+(:mod:`martlane.llm.transducer`), so no token is ever materialised.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 
 
 class ByteTokenizer:
-    """Token counts and ids of whole texts under a byte-level vocabulary.
+    """Token counts of whole texts under a byte-level vocabulary.
 
     Pieces seen before are looked up; the table starts afresh when it is full.
     """
@@ -44,7 +42,6 @@ class ByteTokenizer:
         self.splitter = PieceSplitter(self.library, leading_space=True, digit_runs=True)
         self.special = {t.encode() for t in self.splitter.special}
         self.counts: dict[bytes, int] = {}
-        self.ids: dict[bytes, bytes] = {}
 
     @cached_property
     def machine(self) -> BpeTransducer:
@@ -71,25 +68,6 @@ class ByteTokenizer:
         stop = np.cumsum(per_text)
         return total[stop] - total[stop - per_text]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The token ids of each text, as unsigned 32-bit integers."""
-        pieces, index, per_text = self.splitter.split(texts)
-        if len(self.ids) > CACHED_PIECES:
-            self.ids.clear()
-        known, words = self.ids, pieces.to_pylist()
-        new = [w for w in words if w not in known]
-        encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for w, x in zip(new, encoded, strict=True):
-            known[w] = np.array(x.ids, "<u4").tobytes()
-        # The distinct pieces' ids lie end to end; each text gathers its own.
-        found = [known[w] for w in words]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first, size = (np.cumsum(size) - size)[index], size[index]
-        stop = np.cumsum(size)
-        gathered = ids[np.repeat(first - stop + size, size) + np.arange(size.sum())]
-        return np.split(gathered, np.concatenate([[0], stop])[np.cumsum(per_text)[:-1]])
-
 
 @lru_cache(maxsize=1)
 def byte_tokenizer(text: str) -> ByteTokenizer:
