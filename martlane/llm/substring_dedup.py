@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martlane.llm import twice_seen
 from martlane.llm.batches import carried, map_slices, read_table, restored, slices, texts_of
-from martlane.session import shared_root, ship_once
+from martlane.session import new_run_dir, shared_root, ship_once
 
 ROWS = 2
 POSITION_BITS = 28
@@ -79,6 +79,8 @@ class Windows:
         short = (window + 1) // 2
         self.runs = run_hashes(hashes, short)
         self.hashes = run_hashes(hashes, window)
+        # With 32 more bits, unequal windows are not taken for equal ones in any corpus.
+        self.more = (run_hashes(twice_seen.mixed(hashes, 0), window) >> np.uint64(32)).astype(np.uint32)
         self.text = np.repeat(np.arange(len(texts)), self.sizes)
         inside = self.text[: len(self.hashes)] == self.text[window - 1 :] if len(self.hashes) else np.zeros(0, bool)
         self.start = np.flatnonzero(inside)
@@ -126,49 +128,57 @@ def remove_repeats(
         yield from twice_seen.marks(chosen(), twice_seen.counted_cells, bits, ROWS)
 
     twice = twice_seen.seen_twice(source.select("text").mapInArrow(mark, twice_seen.SCHEMA), bits)
-    schema = f"key {kind}, digest long, known array<int>, several array<long>, single array<struct<window:long,at:int>>"
+    lists = {"known": "int", "several": "long", "several_more": "int", "single": "long", "single_more": "int", "at": "int"}
+    schema = f"key {kind}, digest long, " + ", ".join(f"{name} array<{kind}>" for name, kind in lists.items())
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
         """By text, its windows with a suspected run.
 
         Windows that this slice has more than once are ``known`` to be repeated,
         by their first word; one of each is in ``several`` for those elsewhere.
+        Hashes and places lie in plain arrays, which take the least room.
         """
         found = Windows(texts_of(batch, "text"), window)
         start = found.start[twice_seen.suspected(twice.value, found.runs[found.run], ROWS, shared=False)]
         text_of, hashes = found.text[start], found.hashes[start].view(np.int64)
         at = (start - found.first[text_of]).astype(np.int32)
-        _, example, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        again = times[place] > 1
-        example = np.sort(example[times > 1])
+        more = found.more[start].view(np.int32)
+        order = np.lexsort((more, hashes))
+        alike = np.append(False, (np.diff(hashes[order]) == 0) & (np.diff(more[order]) == 0))[: len(order)]
+        followed = np.append(alike[1:], False)[: len(order)]
+        again = np.zeros(len(order), bool)
+        again[order] = alike | followed
+        example = np.sort(order[followed & ~alike])
 
         def by_text(rows: np.ndarray, values: pa.Array) -> pa.ListArray:
             ends = np.cumsum(np.bincount(text_of[rows], minlength=batch.num_rows))
             return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
 
         known, alone = np.flatnonzero(again), np.flatnonzero(~again)
-        single = pa.StructArray.from_arrays([pa.array(hashes[alone]), pa.array(at[alone])], ["window", "at"])
-        lists = [by_text(known, pa.array(at[known])), by_text(example, pa.array(hashes[example])), by_text(alone, single)]
+        picked = [(known, at), (example, hashes), (example, more), (alone, hashes), (alone, more), (alone, at)]
+        columns = [by_text(chosen, pa.array(values[chosen])) for chosen, values in picked]
         rows = pa.array(np.unique(text_of), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [x.take(rows) for x in (batch.column("key"), batch.column("digest"), *lists)],
-            ["key", "digest", "known", "several", "single"],
+            [x.take(rows) for x in (batch.column("key"), batch.column("digest"), *columns)], ["key", "digest", *lists]
         )
 
-    marked = map_slices(source, "text", suspects, schema).checkpoint()
-    single = marked.select("key", "digest", F.inline("single"))
+    path = new_run_dir(spark, "windows")
+    map_slices(source, "text", suspects, schema).write.option("compression", "zstd").parquet(path)
+    marked = spark.read.parquet(path)
+    single = marked.select("key", "digest", F.inline(F.arrays_zip(F.col("single").alias("window"), F.col("single_more").alias("more"), "at")))
+    several = marked.select(F.inline(F.arrays_zip(F.col("several").alias("window"), F.col("several_more").alias("more"))))
     # Inverted, so that the join deals both sides out itself; only then can
     # adaptive execution split a window with very many rows.
     repeated = (
-        single.select("window", F.lit(1).alias("n"))
-        .unionByName(marked.select(F.explode("several").alias("window"), F.lit(2).alias("n")))
-        .groupBy("window")
+        single.select("window", "more", F.lit(1).alias("n"))
+        .unionByName(several.withColumn("n", F.lit(2)))
+        .groupBy("window", "more")
         .agg(F.sum("n").alias("n"))
         .where("n > 1")
-        .select(F.bitwise_not("window").alias("inverted"))
+        .select(F.bitwise_not("window").alias("inverted"), F.col("more").alias("inverted_more"))
     )
     repeats = (
-        single.join(repeated, F.bitwise_not("window") == F.col("inverted"), "left_semi")
+        single.join(repeated, (F.bitwise_not("window") == F.col("inverted")) & (F.col("more") == F.col("inverted_more")), "left_semi")
         .select("key", "digest", "at", F.lit(None).cast("array<int>").alias("known"))
         .unionByName(marked.where(F.size("known") > 0).select("key", "digest", F.lit(None).cast("int").alias("at"), "known"))
         .groupBy("key", "digest")
