@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.llm import twice_seen
@@ -167,18 +167,14 @@ def remove_repeats(
     marked = spark.read.parquet(path)
     single = marked.select("key", "digest", F.inline(F.arrays_zip(F.col("single").alias("window"), F.col("single_more").alias("more"), "at")))
     several = marked.select(F.inline(F.arrays_zip(F.col("several").alias("window"), F.col("several_more").alias("more"))))
-    # Inverted, so that the join deals both sides out itself; only then can
-    # adaptive execution split a window with very many rows.
-    repeated = (
-        single.select("window", "more", F.lit(1).alias("n"))
-        .unionByName(several.withColumn("n", F.lit(2)))
-        .groupBy("window", "more")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .select(F.bitwise_not("window").alias("inverted"), F.col("more").alias("inverted_more"))
-    )
+    # A slice sends each window once at most, so even one that all texts have
+    # makes few rows, and windows can be counted where their rows are.
+    times = F.sum("n").over(Window.partitionBy("window", "more"))
     repeats = (
-        single.join(repeated, (F.bitwise_not("window") == F.col("inverted")) & (F.col("more") == F.col("inverted_more")), "left_semi")
+        single.withColumn("n", F.lit(1))
+        .unionByName(several.withColumn("n", F.lit(2)), allowMissingColumns=True)
+        .withColumn("n", times)
+        .where("n > 1 and at is not null")
         .select("key", "digest", "at", F.lit(None).cast("array<int>").alias("known"))
         .unionByName(marked.where(F.size("known") > 0).select("key", "digest", F.lit(None).cast("int").alias("at"), "known"))
         .groupBy("key", "digest")
