@@ -134,3 +134,32 @@ def distinct_stores_by_brand(sales: DataFrame) -> DataFrame:
             F.approx_count_distinct(store_number("source_file"), DISTINCT_RSD).alias("stores"),
         )
     )
+
+
+def month_completeness(sales: DataFrame) -> DataFrame:
+    """How much of each month's quantity had been loaded so many months later.
+
+    A workbook line counts once, as first loaded. Per sale month and number of
+    calendar months (UTC) between sale and load: ``qty``, ``qty_so_far`` with
+    all earlier loads, and its ``share`` of the month's final quantity, NULL if
+    that is NULL or 0. Negative quantities count, so the share may pass 1.
+    """
+    first = sales.groupBy("source_file", "sheet_row").agg(
+        F.min_by(F.struct("sale_date", "qty"), "loaded_at").alias("line"), F.min("loaded_at").alias("loaded_at")
+    )
+    months = lambda d: F.year(d) * 12 + F.month(d)
+    loaded = F.to_utc_timestamp("loaded_at", F.current_timezone())
+    per = (
+        first.where("line.sale_date is not null")
+        .groupBy(
+            F.year("line.sale_date").cast("bigint").alias("sale_year"),
+            F.month("line.sale_date").cast("bigint").alias("sale_month"),
+            (months(loaded) - months("line.sale_date")).cast("bigint").alias("months_later"),
+        )
+        .agg(F.sum("line.qty").alias("qty"))
+    )
+    month = Window.partitionBy("sale_year", "sale_month")
+    total = F.sum("qty").over(month)
+    return per.withColumn("qty_so_far", F.sum("qty").over(month.orderBy("months_later"))).withColumn(
+        "share", F.when(total != 0, F.col("qty_so_far").cast("double") / total)
+    )

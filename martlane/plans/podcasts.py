@@ -21,6 +21,7 @@ from martlane.functions import jsonfields as J
 from martlane.functions.keys import month_start
 from martlane.functions.text import COMPANY_PHRASE, contains_folded, contains_phrase
 from martlane.operators.analytics import DISTINCT_RSD, QUANTILE_ACCURACY
+from martlane.operators.phrases import find_phrases
 from martlane.operators.transforms import filter_like, flatten_structs, select_columns, union_by_name
 from martlane.plans.marts import merge_into_table
 from martlane.reports import store_report
@@ -317,6 +318,13 @@ def title_phrase_variants(spark: SparkSession, folder: str) -> DataFrame:
     return out.filter(~F.col("exact") & (F.col("folded") | F.col("in_description")))
 
 
+def episodes_naming_shows(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes whose title contains a show's name, for all shows at once."""
+    names = show_records(*_recorded(spark, folder)).select("name")
+    titles = episode_dedup_latest(spark, folder).select("id", F.col("name").alias("title"))
+    return find_phrases(titles, "title", names).select(F.col("phrase").alias("show_name"), "id", "title")
+
+
 def mentions_by_show(spark: SparkSession, folder: str) -> DataFrame:
     """Episodes naming the company phrase, per show and release month.
 

@@ -283,3 +283,9 @@ SELECT id, name, exact, folded, in_description FROM (
   FROM ({EPISODE_DEDUP_LATEST_SQL})
 ) WHERE NOT exact AND (folded OR in_description)
 """
+
+EPISODES_NAMING_SHOWS_SQL = f"""
+SELECT s.name AS show_name, e.id, e.name AS title
+FROM (SELECT DISTINCT name FROM ({SHOWS_SNAPSHOT_SQL}) WHERE name <> '') s
+JOIN ({EPISODE_DEDUP_LATEST_SQL}) e ON contains(e.name, s.name)
+"""

@@ -128,6 +128,11 @@ def late_file_loads(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_file_loads(_facts(spark, folder))
 
 
+def sales_month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's final quantity had been loaded so many months later."""
+    return analytics.month_completeness(_facts(spark, folder))
+
+
 def workbook_load_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long each workbook lay in the landing folder before its first load."""
     listings = [read_input(spark, folder, name) for name in ("landing_files", "landing_history")]

@@ -304,3 +304,16 @@ SELECT 'by_line_month', id, line_id, line, NULL, NULL, sale_month, sale_year, qt
 TABLE_APPEND_SQL = """
 SELECT source_file, sheet_row, brand_id, brand, line_id, line, sale_date, qty, loaded_at FROM sales_raw
 """
+
+SALES_MONTH_COMPLETENESS_SQL = """
+WITH line AS (
+  SELECT arg_min({'d': sale_date, 'q': qty}, loaded_at) AS v, min(loaded_at) AS loaded
+  FROM sales_raw GROUP BY source_file, sheet_row
+), per AS (
+  SELECT year(v.d) AS y, month(v.d) AS m, (year(loaded) - year(v.d)) * 12 + month(loaded) - month(v.d) AS later, sum(v.q) AS qty
+  FROM line WHERE v.d IS NOT NULL GROUP BY ALL
+), running AS (
+  SELECT *, sum(qty) OVER (PARTITION BY y, m ORDER BY later) AS so_far, sum(qty) OVER (PARTITION BY y, m) AS total FROM per
+)
+SELECT y, m, later, qty::BIGINT, so_far::BIGINT, so_far::DOUBLE / nullif(total, 0)::DOUBLE FROM running
+"""
