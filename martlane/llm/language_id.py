@@ -10,18 +10,18 @@ the language that most of its words are expected to be in.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlane.llm.batches import map_slices, read_table, texts_of
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 FEATURE_BITS = 18
 GRAMS = (2, 3, 4)  # with the word's edges, so they include its affixes
 UNKNOWN = "und"

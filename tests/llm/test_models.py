@@ -38,6 +38,11 @@ def test_languages(docs):
     assert abs(share[0, 0] - 0.5) < 0.1
 
 
+def test_number_signs_are_no_words():
+    assert language_id.WORD.findall("² ½ ① 12 _ Ⅷ") == []
+    assert language_id.WORD.findall("à la carte², 中文") == ["à", "la", "carte", "中文"]
+
+
 def test_rare_languages_are_learnt_beside_copies(spark):
     """Made-up words: one text has thousands of copies, and one language few texts."""
     draw = random.Random(6)
