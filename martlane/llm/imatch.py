@@ -18,6 +18,7 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +81,10 @@ def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 1000,
     broadcast.
     """
 
+    def distinct_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+        terms = ["\n".join(set(TERM.findall(t.lower()))) for t in texts_of(batch, "text")]
+        return pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(terms, pa.string())], ["digest", "terms"])
+
     def count(batches):
         held: Counter[str] = Counter()
 
@@ -88,22 +93,23 @@ def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 1000,
                 [pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["term", "n"]
             )
 
-        for part in slices(batches, "text"):
-            for value in texts_of(part, "text"):
-                held.update(set(TERM.findall(value.lower())))
+        for part in slices(batches, "terms"):
+            for value in texts_of(part, "terms"):
+                held.update(value.split("\n") if value else ())
                 if len(held) > HELD_TERMS:
                     yield rows()
                     held.clear()
         yield rows()
 
-    ship_once(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     chosen = near_duplicates(texts, key="digest").select(F.col("component_id").alias("digest")).distinct().checkpoint()
     total = chosen.count()
     found = (
-        texts.dropDuplicates(["digest"])
+        # Copies are told by their digests, so only terms are moved, not texts.
+        map_slices(texts, "text", distinct_terms, "digest long, terms string")
+        .dropDuplicates(["digest"])
         .join(chosen, "digest", "left_semi")
-        .select("text")
+        .select("terms")
         .mapInArrow(count, "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("n"))
@@ -146,7 +152,7 @@ def in_key_order(docs: DataFrame, key: str) -> DataFrame:
 
     @F.pandas_udf("int")
     def range_of(values):
-        return values.fillna(-np.inf).map(lambda v: int(np.searchsorted(cuts, v, "left")))
+        return pd.Series(np.searchsorted(cuts, values.fillna(-np.inf), "left"))
 
     home: Column = range_of(F.col(key).cast("double"))
     last = dict(docs.select(key).groupBy(home.alias("home")).agg(F.max(key)).collect())
