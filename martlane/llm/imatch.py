@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlane.llm.batches import map_slices, read_table, slices, texts_of
+from martlane.llm.batches import map_slices, read_table, shuffles_removed, slices, texts_of
 from martlane.llm.simhash import near_duplicates
 from martlane.session import ship_once
 
@@ -104,24 +104,26 @@ def build_lexicon(docs: DataFrame, text: str = "text", rarest: float = 1 / 1000,
     texts = docs.select(F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     chosen = near_duplicates(texts, key="digest").select(F.col("component_id").alias("digest")).distinct().checkpoint()
     total = chosen.count()
-    found = (
-        # Copies are told by their digests, so only terms are moved, not texts.
-        map_slices(texts, "text", distinct_terms, "digest long, terms string")
-        .dropDuplicates(["digest"])
-        .join(chosen, "digest", "left_semi")
-        .select("terms")
-        .mapInArrow(count, "term string, n long")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n").between(math.ceil(total * rarest), max(2, math.floor(total * commonest))))
-    )
+    with shuffles_removed(docs.sparkSession):
+        found = (
+            # Copies are told by their digests, so only terms are moved, not texts.
+            map_slices(texts, "text", distinct_terms, "digest long, terms string")
+            .dropDuplicates(["digest"])
+            .join(chosen, "digest", "left_semi")
+            .select("terms")
+            .mapInArrow(count, "term string, n long")
+            .groupBy("term")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n").between(math.ceil(total * rarest), max(2, math.floor(total * commonest))))
+        )
+        terms = [row.term for row in found.select("term").collect()]
     limits = [int(d * 2**32) for d in DENSITIES]
     subsets = {}
-    for row in found.select("term").toLocalIterator():
+    for term in terms:
         draws = np.frombuffer(
-            b"".join([xxhash.xxh3_128_digest(row.term, seed=s) for s in range(-(-len(limits) // 4))]), "<u4"
+            b"".join([xxhash.xxh3_128_digest(term, seed=s) for s in range(-(-len(limits) // 4))]), "<u4"
         )
-        subsets[row.term] = sum(1 << k for k, limit in enumerate(limits) if draws[k] < limit)
+        subsets[term] = sum(1 << k for k, limit in enumerate(limits) if draws[k] < limit)
     return Lexicon(subsets)
 
 
