@@ -72,8 +72,8 @@ def file_month_start(path: ColumnOrName) -> Column:
 
 def store_month(path: ColumnOrName) -> Column:
     """'2019/03/000012' for a workbook of store 12 and March 2019; NULL for other paths."""
-    found = F.regexp_extract(_col(path), r"^landing/sales/(\d{4}/\d{2}/)Store (\d{6})[^/]*\z", 0)
-    return F.when(found != "", F.concat(F.substring(found, 15, 8), F.substring(found, 29, 6)))
+    c = _col(path)
+    return F.nullif(F.regexp_replace(c, r"^landing/sales/(\d{4}/\d{2}/)Store (\d{6})[^/]*\z", "$1$2"), c)
 
 
 def utc_midnight(d: ColumnOrName) -> Column:

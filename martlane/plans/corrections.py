@@ -62,6 +62,17 @@ def choose_corrections(listing: DataFrame, lines: DataFrame) -> DataFrame:
     return books.withColumn("store_month", store_month("path")).where("store_month is not null").groupBy("store_month").agg(latest)
 
 
+def files_of(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The source files of ``rows`` that name one of the ``months`` of a store.
+
+    A semi join or a plain equality would let Spark parse the path of every row
+    before it reduces them to files; an inner, null-safe join doesn't.
+    """
+    files = rows.select("source_file").distinct()
+    same = store_month("source_file").eqNullSafe(F.col("store_month"))
+    return F.broadcast(files.join(F.broadcast(months.where("store_month is not null")), same).select("source_file"))
+
+
 def unused_workbooks(listing: DataFrame, rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """(path, reason) of the workbooks that correct nothing."""
     read = rows.groupBy(F.col("file").alias("path")).agg(
@@ -96,15 +107,14 @@ def load_corrections(sales: PartedSales, listing: DataFrame) -> DataFrame:
     touched = [r.part for r in chosen.select(sales.part.alias("part")).distinct().collect()]
     if not touched:
         return sales.read()
-    month = store_month("source_file").alias("store_month")
     before = sales.read(touched)
-    kept = before.withColumn("store_month", month).join(chosen.select("store_month"), "store_month", "left_anti")
+    kept = before.join(files_of(before, chosen.select("store_month")), "source_file", "left_anti")
     new = lines.join(chosen.select("source_file"), "source_file", "left_semi")
     # Listed first: the marts look up what a committed version has replaced.
     version = sales.version() + 1
     store.ensure(REFINED, "corrections", CORRECTIONS)
     store.append(chosen.withColumn("version", F.lit(version)), REFINED, "corrections")
-    written = sales.write(kept.drop("store_month").unionByName(new))
+    written = sales.write(kept.unionByName(new))
     if written != version:
         raise RuntimeError(f"version {written} was written where {version} was expected; is there a second writer?")
     return sales.read()
@@ -131,8 +141,8 @@ def _changes(sales: PartedSales, version: int) -> DataFrame:
     months = sales.store.open(REFINED, "corrections").where(F.col("version") == version).select("store_month")
     sides = []
     for until, sign in ((version, 1), (version - 1, -1)):
-        rows = sales.read(parts, until).withColumn("store_month", store_month("source_file"))
-        sides.append(signed_sums(rows.join(months, "store_month", "left_semi"), sign))
+        rows = sales.read(parts, until)
+        sides.append(signed_sums(rows.join(files_of(rows, months), "source_file", "left_semi"), sign))
     return sides[0].unionByName(sides[1])
 
 

@@ -59,6 +59,14 @@ def test_a_group_whose_rows_have_gone_leaves_the_sums(spark):
     assert [(r.brand, r.n_rows, r.n_qty, r.total) for r in left] == [("A", 1, 0, 0)]
 
 
+def test_months_are_looked_up_by_file(spark):
+    names = ["Store 000012.xlsx", "Store 000012 (1).xlsx", "Store 000013.xlsx", "other.xlsx"]
+    paths = [f"landing/sales/2019/03/{name}" for name in names]
+    rows = spark.createDataFrame([(p,) for p in [*paths, *paths, None]], "source_file string")
+    months = spark.createDataFrame([("2019/03/000012",)], "store_month string")
+    assert counted(corrections.files_of(rows, months)) == {(paths[0],): 1, (paths[1],): 1}
+
+
 def test_only_changed_parts_are_rewritten(spark):
     store = TableStore(spark, new_run_dir(spark, "parts-test"))
     rows = spark.range(100).select("id", F.lit("old").alias("v"))
