@@ -44,7 +44,7 @@ class PartedSales:
         return F.pmod(F.xxhash64(unit), F.lit(self.parts)).cast("int")
 
     def write(self, rows: DataFrame) -> int:
-        return self.store.overwrite_parts(rows.select(*schemas.SALES.fieldNames()), RAW, SALES, self.part)
+        return self.store.overwrite_parts(rows.select(*schemas.SALES.fieldNames()), RAW, SALES, self.part, gather=False)
 
     def read(self, parts: list[int] | None = None, until: int | None = None) -> DataFrame:
         return self.store.open_parts(RAW, SALES, schemas.SALES, parts, until)

@@ -67,6 +67,18 @@ def test_months_are_looked_up_by_file(spark):
     assert counted(corrections.files_of(rows, months)) == {(paths[0],): 1, (paths[1],): 1}
 
 
+def test_sales_are_written_where_they_are_read(spark):
+    store = TableStore(spark, new_run_dir(spark, "write-test"))
+    sales = corrections.PartedSales(store, parts=3)
+    rows = spark.range(0, 400, 1, 4).select(F.concat(F.lit("f"), F.col("id") % 20).alias("source_file"), F.col("id").alias("sheet_row"))
+    rows = rows.select(*(f.name if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SALES))
+    sales.write(rows)
+    written = sales.read()
+    assert counted(written) == counted(rows)
+    assert len(written.inputFiles()) == 4 * 3  # Each of the four tasks has a file for each part.
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_only_changed_parts_are_rewritten(spark):
     store = TableStore(spark, new_run_dir(spark, "parts-test"))
     rows = spark.range(100).select("id", F.lit("old").alias("v"))
