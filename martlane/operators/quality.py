@@ -23,6 +23,20 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def copies_per_workbook(sales: DataFrame) -> DataFrame:
+    """(source_file, max_copies): the most rows of a workbook that share a sheet row.
+
+    A workbook's lines lie together, so 16 neighbouring sheet rows are counted
+    side by side in one group. Tasks then hold and shuffle far fewer groups
+    than there are lines.
+    """
+    row = F.col("sheet_row")
+    place = F.coalesce(row.bitwiseAND(F.lit(15)), F.lit(0))  # lines without a number have a block of their own
+    copies = F.greatest(*(_count_if(place == i) for i in range(16)))
+    blocks = sales.groupBy("source_file", F.shiftright(row, 4).alias("block")).agg(copies.alias("copies"))
+    return blocks.groupBy("source_file").agg(F.max("copies").alias("max_copies"))
+
+
 def repeated_loads(sales: DataFrame) -> DataFrame:
     """Workbooks whose lines were appended more than once.
 
@@ -48,13 +62,16 @@ def reload_dedup(sales: DataFrame) -> DataFrame:
 
     Rows sharing the line and loaded_at are identical copies, so any one is
     kept. Equal values on different sheet rows are distinct sales and stay.
-    Written as a top-1 window: Spark keeps only each line's latest copy
-    inside every task before the shuffle (a partial window group limit),
-    so repeated loads are collapsed early. Running it twice gives the same
-    rows.
+    Only workbooks with a repeated line take part in the search for the latest
+    load, a top-1 window; the rows of all others pass unmoved. Running it twice
+    gives the same rows.
     """
+    repeated = copies_per_workbook(sales).filter(F.col("max_copies") > 1).select(F.col("source_file").alias("_repeated"))
+    same = F.col("source_file").eqNullSafe(F.col("_repeated"))
+    once = sales.join(F.broadcast(repeated), same, "left_anti")
     w = Window.partitionBy(*LINE_KEY).orderBy(F.col("loaded_at").desc())
-    return sales.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    latest = sales.join(F.broadcast(repeated), same, "left_semi").withColumn("_rn", F.row_number().over(w))
+    return once.unionByName(latest.filter(F.col("_rn") == 1).drop("_rn"))
 
 
 def quality_report(sales: DataFrame) -> DataFrame:
