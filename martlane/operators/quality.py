@@ -43,8 +43,6 @@ def repeated_loads(sales: DataFrame) -> DataFrame:
     copies = rows sharing (source_file, sheet_row); a retried load shows two
     copies with one loaded_at, a later re-run two loaded_at values.
     """
-    per_line = sales.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    copies = per_line.groupBy("source_file").agg(F.max("copies").alias("max_copies"))
     per_file = sales.groupBy("source_file").agg(
         F.countDistinct("loaded_at").alias("loads"),
         F.count(F.lit(1)).alias("rows"),
@@ -52,7 +50,7 @@ def repeated_loads(sales: DataFrame) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
     )
     return (
-        per_file.join(copies.filter(F.col("max_copies") > 1), "source_file")
+        per_file.join(copies_per_workbook(sales).filter(F.col("max_copies") > 1), "source_file")
         .select("source_file", "loads", "rows", "max_copies", "first_loaded_at", "last_loaded_at")
     )
 

@@ -1,6 +1,7 @@
 """Repeated loads of made-up workbooks."""
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -20,3 +21,11 @@ def test_only_workbooks_with_repeated_lines_are_moved(spark):
     assert Counter(r.source_file for r in rows) == {"f0": 40, "f1": 40, "f2": 30}
     assert all(r.now_in == r.read_by for r in rows if r.source_file != "f2")
     assert all(r.loaded_at.timestamp() >= 110 for r in rows if r.source_file == "f2" and r.sheet_row < 10)
+
+
+def test_copies_are_counted_by_line(spark):
+    lines = {"a": [1, 2, 17, 18], "b": [15, 16, 31, 32, 16], "c": [None, None, None, 0], "d": [-1, 15, -1]}
+    rows = [(name, row, datetime(2020, 1, 1)) for name, numbers in lines.items() for row in numbers]
+    sales = spark.createDataFrame(rows, "source_file string, sheet_row bigint, loaded_at timestamp")
+    assert dict(quality.copies_per_workbook(sales).collect()) == {"a": 1, "b": 2, "c": 3, "d": 2}
+    assert {r.source_file: r.max_copies for r in quality.repeated_loads(sales).collect()} == {"b": 2, "c": 3, "d": 2}
