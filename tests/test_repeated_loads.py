@@ -5,7 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from martlane import schemas
 from martlane.operators import quality
+from martlane.plans import clean_marts
 
 
 def test_only_workbooks_with_repeated_lines_are_moved(spark):
@@ -29,3 +31,11 @@ def test_copies_are_counted_by_line(spark):
     sales = spark.createDataFrame(rows, "source_file string, sheet_row bigint, loaded_at timestamp")
     assert dict(quality.copies_per_workbook(sales).collect()) == {"a": 1, "b": 2, "c": 3, "d": 2}
     assert {r.source_file: r.max_copies for r in quality.repeated_loads(sales).collect()} == {"b": 2, "c": 3, "d": 2}
+
+
+def test_clean_marts_count_a_repeated_line_once(spark):
+    lines = [("once", 1, 5, 1), ("once", 2, 5, 1), ("twice", 1, 7, 1), ("twice", 1, 7, 2), ("twice", 2, 1, 1)]
+    sales = spark.createDataFrame(
+        [(name, row, 1, "B", 1, "L", None, qty, datetime(2020, 1, day)) for name, row, qty, day in lines], schemas.SALES_LOADED
+    )
+    assert {name: [r.qty for r in mart.collect()] for name, mart in clean_marts.clean_marts(sales).items()} == dict.fromkeys(clean_marts.CLEAN_MARTS, [18])
