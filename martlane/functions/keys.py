@@ -78,10 +78,7 @@ def store_month(path: ColumnOrName) -> Column:
 
 def utc_midnight(d: ColumnOrName) -> Column:
     """00:00 UTC on a date, as a timestamp, whatever the session time zone."""
-    c = _col(d)
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
-    )
+    return F.timestamp_micros(F.unix_date(_col(d)).cast("bigint") * F.lit(86_400_000_000))
 
 
 def utc_year(ts: ColumnOrName) -> Column:

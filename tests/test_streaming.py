@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from martlane import schemas
 from martlane.operators.rollups import rollup
@@ -93,3 +94,20 @@ def test_mentions_stream_keeps_latest_matching_copy(spark, scratch):
     assert got == [("a", "Vila Ébano 2")]
     quarantined = [r["id"] for r in spark.read.parquet(f"{scratch}/q").collect()]
     assert quarantined == ["c"]
+
+
+def test_few_state_partitions_whatever_the_session_uses(spark, scratch):
+    spark.createDataFrame(FIRST + SECOND, schemas.SALES_LOADED).write.parquet(f"{scratch}/arrivals/a1")
+    store, conf = TableStore(spark, f"{scratch}/tables"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "20")
+    try:
+        for q in sales_stream.start_brand_month_with_cutoff(
+            _stream(spark, f"{scratch}/arrivals/*"), store, "s", f"{scratch}/cp", f"{scratch}/late"
+        ):
+            q.awaitTermination()
+        assert spark.conf.get(conf) == "20"
+    finally:
+        spark.conf.set(conf, before)
+    parts = [name for name in os.listdir(f"{scratch}/cp/totals/state/0") if name.isdigit()]
+    assert len(parts) == sales_stream.STATE_PARTITIONS
