@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from martlane import schemas
 from martlane.operators.rollups import rollup
 from martlane.sources.tables import TableStore
@@ -111,3 +113,35 @@ def test_few_state_partitions_whatever_the_session_uses(spark, scratch):
         spark.conf.set(conf, before)
     parts = [name for name in os.listdir(f"{scratch}/cp/totals/state/0") if name.isdigit()]
     assert len(parts) == sales_stream.STATE_PARTITIONS
+
+
+@pytest.fixture()
+def stored_plans(monkeypatch):
+    """The plans of all rows that are written as a new version of a table."""
+    plans, overwrite = [], TableStore.overwrite
+
+    def recorded(self, df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return overwrite(self, df, *args)
+
+    monkeypatch.setattr(TableStore, "overwrite", recorded)
+    return plans
+
+
+def test_month_totals_are_merged_without_a_join(spark, scratch, stored_plans):
+    # A join may send the changed totals to every task, in each micro-batch anew.
+    store = TableStore(spark, f"{scratch}/tables")
+    for i, rows in enumerate([FIRST, SECOND]):
+        spark.createDataFrame(rows, schemas.SALES_LOADED).write.parquet(f"{scratch}/arrivals/a{i}")
+        arrived = _stream(spark, f"{scratch}/arrivals/*")
+        sales_stream.start_month_totals(arrived, store, "s", f"{scratch}/cp").awaitTermination()
+    assert {(r.id, r.qty) for r in store.open("s", "sales_by_month").collect()} == {(12017, 25), (22017, 7), (None, 4)}
+    assert len(stored_plans) >= 2 and not any("Join" in plan for plan in stored_plans)
+
+
+def test_replaced_rows_match_on_missing_keys_and_leave_others(spark, scratch):
+    store, schema = TableStore(spark, f"{scratch}/tables"), schemas.SALES_BY_MONTH
+    store.overwrite(spark.createDataFrame([(1, 1, 1, 2017), (1, 1, 1, 2017), (None, 2, None, None)], schema), "s", "t")
+    changed = spark.createDataFrame([(None, 3, None, None), (2, 4, 2, 2017)], schema)
+    got = store.replace_rows(changed, "s", "t", schema, ["sale_year", "sale_month"]).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1, 2017), (1, 1, 1, 2017), (2, 4, 2, 2017), (None, 3, None, None)]
