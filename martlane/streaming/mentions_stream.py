@@ -61,13 +61,8 @@ def start_mentions(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = store.ensure(db, table, schemas.EPISODES)
-        changed = batch.select(*[F.col(f"r.{c}").alias(c) for c in cols]).persist()  # read twice
-        try:
-            kept = target.join(changed.select("id"), target["id"] == changed["id"], "left_anti")
-            store.overwrite(kept.unionByName(changed), db, table, schemas.EPISODES)
-        finally:
-            changed.unpersist()
+        changed = batch.select(*[F.col(f"r.{c}").alias(c) for c in cols])
+        store.replace_rows(changed, db, table, schemas.EPISODES, ["id"])
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")

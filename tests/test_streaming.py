@@ -145,3 +145,17 @@ def test_replaced_rows_match_on_missing_keys_and_leave_others(spark, scratch):
     changed = spark.createDataFrame([(None, 3, None, None), (2, 4, 2, 2017)], schema)
     got = store.replace_rows(changed, "s", "t", schema, ["sale_year", "sale_month"]).collect()
     assert sorted(map(tuple, got), key=str) == [(1, 1, 1, 2017), (1, 1, 1, 2017), (2, 4, 2, 2017), (None, 3, None, None)]
+
+
+def test_mentions_are_merged_without_a_join(spark, scratch, stored_plans):
+    # Made-up pages: the second one brings a new title of the same episode.
+    store = TableStore(spark, f"{scratch}/tables")
+    requests = spark.createDataFrame([(1, "episodes")], "request_id bigint, kind string")
+    for i in (1, 2):
+        page = _pages([(i, i, [{"id": "e", "name": f"Vila Ébano {i}"}])])
+        spark.createDataFrame(page, mentions_stream.PAGE_SCHEMA).write.parquet(f"{scratch}/pages/p{i}")
+        arrived = spark.readStream.schema(mentions_stream.PAGE_SCHEMA).parquet(f"{scratch}/pages/*")
+        for q in mentions_stream.start_mentions(arrived, requests, store, "s", f"{scratch}/cp", f"{scratch}/bad"):
+            q.awaitTermination()
+    assert [r.name for r in store.open("s", "mentions").collect()] == ["Vila Ébano 2"]
+    assert len(stored_plans) >= 2 and not any("Join" in plan for plan in stored_plans)
